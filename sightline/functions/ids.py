@@ -62,3 +62,9 @@ def shard_by_id128(bytes_col: Column | str, n: int, unsigned: bool = False) -> C
         .when(F.octet_length(b) == 16, value)
         .otherwise(F.raise_error(F.concat(F.lit("id is not 16 bytes long: "), F.hex(b))).cast("long"))
     )
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
