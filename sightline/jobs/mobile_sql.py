@@ -10,6 +10,17 @@ from __future__ import annotations
 
 from sightline.constants import CANARY_CLIENT_ID
 
+# Order among copies of a ping sharing its timestamp (ascending, NULLs last).
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in (
+        "sessions durations flash_usage profile_date app_name os locale osversion device arch default_search "
+        "distribution_id campaign campaign_id metadata_app_version default_browser show_tracker_stats_share "
+        "bug_1501329_affected metadata.geo_country metadata.geo_city metadata.app_build_id "
+        "metadata.normalized_channel"
+    ).split()
+)
+
 # Modal dimensions of the daily rollup and the ping fields they come from.
 _DIMENSIONS = [
     ("app_name", "app_name"),
@@ -52,7 +63,7 @@ def _clients_daily_ctes() -> str:
   SELECT * FROM mobile_core_pings
   WHERE client_id IS NOT NULL AND lower(client_id) <> '{CANARY_CLIENT_ID}'
   QUALIFY row_number() OVER (PARTITION BY client_id, submission_date_s3, metadata.document_id
-                             ORDER BY metadata.timestamp DESC) = 1),
+                             ORDER BY metadata.timestamp DESC, {_TIE_BREAK}) = 1),
 flat AS (
   SELECT submission_date_s3 AS submission_date, lower(client_id) AS client_id, metadata.timestamp AS ts,
     profile_date, sessions, durations, flash_usage,
@@ -77,10 +88,10 @@ CLIENTS_DAILY_SQL = f"WITH {_clients_daily_ctes()}\nSELECT * FROM clients_daily"
 
 # Newest copy of each ping per (client id as sent, day, document id); the columns
 # that identify the kept copy are enough to compare, since ties are interchangeable.
-PING_DEDUP_SQL = """
+PING_DEDUP_SQL = f"""
 SELECT * FROM mobile_core_pings WHERE client_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY client_id, submission_date_s3, metadata.document_id
-                           ORDER BY metadata.timestamp DESC) = 1
+                           ORDER BY metadata.timestamp DESC, {_TIE_BREAK}) = 1
 """
 
 _TIER1 = "('US', 'FR', 'DE', 'UK', 'CA')"

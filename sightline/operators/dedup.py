@@ -12,15 +12,22 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def dedup_latest(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+def dedup_latest(
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    tie_break: Sequence[Column | str] = (),
+) -> DataFrame:
     """The newest row per key: the row with the greatest ``order`` values.
 
-    NULL key values form their own group. Rows that tie on ``order`` are
-    interchangeable copies and any one of them is kept. A ``row_number() == 1``
+    NULL key values form their own group. Rows that tie on ``order`` are ranked by
+    ``tie_break`` (ascending, NULLs last), so the kept row does not depend on how the
+    input is split into tasks and reruns keep the same copy. A ``row_number() == 1``
     filter plans as a partial ``WindowGroupLimit`` before the shuffle, so each map
     task forwards at most one row per key and a heavily resent key stays cheap.
     """
-    w = Window.partitionBy(*_cols(keys)).orderBy(*[c.desc() for c in _cols(order)])
+    ordering = [c.desc() for c in _cols(order)] + [c.asc_nulls_last() for c in _cols(tie_break)]
+    w = Window.partitionBy(*_cols(keys)).orderBy(*ordering)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

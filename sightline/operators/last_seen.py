@@ -34,6 +34,7 @@ def backfill_last_seen(
     criteria: Mapping[str, Column] | None = None,
     window: int = WINDOW_DAYS,
     out_day: str = "submission_date",
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """The state of every day in ``[start, end]`` without a day-by-day loop.
 
@@ -46,15 +47,26 @@ def backfill_last_seen(
     Output: the daily columns (the row's own day stays in ``day_col``), ``out_day``,
     and one date column per criterion name (NULL when none qualifies in the window).
     One shuffle on the id; the per-id window holds at most one row per day of the range.
+
+    ``carried`` continues from a stored state instead of re-reading history: it is the
+    state of ``start - 1`` in daily layout (its last-seen date in ``day_col`` and one
+    date column per criterion name), and only daily rows from ``start`` on are read.
     """
     criteria = dict(criteria or {})
-    low = start - dt.timedelta(days=window - 1)
+    low = start - dt.timedelta(days=window - 1) if carried is None else start
     rows = daily.where((F.col(day_col) >= F.lit(low)) & (F.col(day_col) <= F.lit(end)))
+    crit_tmp = {name: f"_met_{i}" for i, name in enumerate(criteria)}
+    rows = rows.select("*", *[F.when(cond, F.col(day_col)).alias(crit_tmp[name]) for name, cond in criteria.items()])
+    if carried is not None:
+        prior = carried.select(
+            *[F.col(c) for c in rows.columns if c not in crit_tmp.values()],
+            *[F.col(name).alias(tmp) for name, tmp in crit_tmp.items()],
+        )
+        rows = rows.unionByName(prior)
     by_id = Window.partitionBy(id_col).orderBy(day_col)
     running = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    crit_tmp = {name: f"_met_{i}" for i, name in enumerate(criteria)}
-    for name, cond in criteria.items():
-        rows = rows.withColumn(crit_tmp[name], F.max(F.when(cond, F.col(day_col))).over(running))
+    for tmp in crit_tmp.values():
+        rows = rows.withColumn(tmp, F.max(F.col(tmp)).over(running))
     rows = rows.withColumn("_next", F.lead(day_col).over(by_id))
     span_from = F.greatest(F.col(day_col), F.lit(start))
     span_to = F.least(

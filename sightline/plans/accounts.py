@@ -29,7 +29,11 @@ STATE_COLUMNS = [
     "user_id",
     "country",
 ]
-TIER1_CRITERION = {"date_last_seen_in_tier1_country": F.col("seen_in_tier1_country")}
+
+
+def _tier1_criterion() -> dict[str, Column]:
+    """The tier-1 date follows the daily flag."""
+    return {"date_last_seen_in_tier1_country": F.col("seen_in_tier1_country")}
 
 
 def _gen(generated_time: Column | None) -> Column:
@@ -108,8 +112,15 @@ def users_daily(
 
 
 def live_users_daily(events: DataFrame, start=None, end=None, generated_time=None) -> DataFrame:
-    """Users daily of the live logs: the UTC day of the event timestamp, ordered by it."""
+    """Users daily of the live logs: the UTC day of the event timestamp, ordered by it.
+
+    A day range is also applied to the raw timestamp, which Parquet can prune on.
+    """
     ts = F.col("submission_timestamp")
+    if start is not None:
+        events = events.where(ts >= F.lit(dt.datetime.combine(start, dt.time(), dt.timezone.utc)))
+    if end is not None:
+        events = events.where(ts < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), dt.timezone.utc)))
     return users_daily(events, utc_day(ts), F.unix_micros(ts), start, end, generated_time=generated_time)
 
 
@@ -134,7 +145,7 @@ def last_seen_backfill(daily: DataFrame, start: dt.date, end: dt.date, generated
     """State of every day in ``[start, end]``: users active in the trailing 28 days, their
     newest active day and country, and their newest tier-1 day."""
     rows = daily.drop("generated_time").withColumnRenamed("submission_date", "date_last_seen")
-    state = backfill_last_seen(rows, "user_id", "date_last_seen", start, end, criteria=TIER1_CRITERION)
+    state = backfill_last_seen(rows, "user_id", "date_last_seen", start, end, criteria=_tier1_criterion())
     return state.withColumn("generated_time", _gen(generated_time)).select(*STATE_COLUMNS)
 
 
@@ -147,7 +158,7 @@ def last_seen_step(daily: DataFrame, prev_state: DataFrame, run_date: dt.date, g
         prev_state,
         "user_id",
         run_date,
-        criteria=TIER1_CRITERION,
+        criteria=_tier1_criterion(),
         generated_time=generated_time,
         drop=["seen_in_tier1_country"],
     ).select(*STATE_COLUMNS)

@@ -136,3 +136,30 @@ def sample_by_shard(daily: DataFrame, n: int = 100, keep_below: int = 10) -> Dat
     and the filter needs no shuffle.
     """
     return daily.where(shard_by_id128("client_id_bytes", n) < keep_below)
+
+
+def last_seen_continue(
+    daily: DataFrame, prev_state: DataFrame, start: dt.date, end: dt.date, threshold: int = VISITED_URI_THRESHOLD
+) -> DataFrame:
+    """State of ``[start, end]`` continued from the stored state of ``start - 1``; only
+    daily rows from ``start`` on are read. Counters are turned back into dates first."""
+    carried = prev_state.select(
+        F.date_sub(F.col("submission_date"), F.col("days_since_seen").cast("int")).alias(DAY),
+        *[c for c in prev_state.columns if c not in ("submission_date", "days_since_seen", "days_since_visited_5_uri")],
+        F.date_sub(F.col("submission_date"), F.col("days_since_visited_5_uri").cast("int")).alias("_visited"),
+    )
+    state = backfill_last_seen(
+        distinct_daily(daily),
+        "client_id",
+        DAY,
+        start,
+        end,
+        criteria={"_visited": visited_5_uri(threshold)},
+        carried=carried,
+    )
+    return state.select(
+        "submission_date",
+        *payload_of(daily),
+        F.datediff(F.col("submission_date"), F.col(DAY)).cast("long").alias("days_since_seen"),
+        F.datediff(F.col("submission_date"), F.col("_visited")).cast("long").alias("days_since_visited_5_uri"),
+    )

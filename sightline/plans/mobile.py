@@ -48,6 +48,32 @@ DIMENSIONS = {
 COUNTERS = ("sessions", "durations", "flash_usage")
 DAILY_PAYLOAD = ["client_id", "profile_date", *COUNTERS, *DIMENSIONS]
 PING_DEDUP_KEYS = ["client_id", "submission_date_s3", "metadata.document_id"]
+# Copies of a ping that share its timestamp are ranked by these fields, so the kept
+# copy is the same on every run and for every split of the input.
+PING_TIE_BREAK = [
+    "sessions",
+    "durations",
+    "flash_usage",
+    "profile_date",
+    "app_name",
+    "os",
+    "locale",
+    "osversion",
+    "device",
+    "arch",
+    "default_search",
+    "distribution_id",
+    "campaign",
+    "campaign_id",
+    "metadata_app_version",
+    "default_browser",
+    "show_tracker_stats_share",
+    "bug_1501329_affected",
+    "metadata.geo_country",
+    "metadata.geo_city",
+    "metadata.app_build_id",
+    "metadata.normalized_channel",
+]
 
 
 def _gen(generated_time: Column | None) -> Column:
@@ -69,7 +95,7 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
     are dropped. Copies resent on a later day fall in that day's group.
     """
     with_id = pings.where(F.col("client_id").isNotNull())
-    return dedup_latest(with_id, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")])
+    return dedup_latest(with_id, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in PING_TIE_BREAK])
 
 
 def clients_daily(
@@ -89,7 +115,7 @@ def clients_daily(
     """
     p = _in_range(pings, "submission_date_s3", start, end)
     p = p.where(F.col("client_id").isNotNull() & (F.lower(F.col("client_id")) != F.lit(canary)))
-    p = dedup_latest(p, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")])
+    p = dedup_latest(p, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in PING_TIE_BREAK])
     flat = p.select(
         F.col("submission_date_s3").alias("submission_date"),
         F.lower(F.col("client_id")).alias("client_id"),
@@ -222,3 +248,28 @@ def mau_by_product(cells: DataFrame, tier1: tuple = TIER1_CODES) -> DataFrame:
         {"tier1": F.col("country").isin(list(tier1))},
     )
     return totals.select("submission_date", "product", "mau", "wau", "dau", "tier1_mau", "tier1_wau", "tier1_dau")
+
+
+def last_seen_continue(
+    daily: DataFrame, prev_state: DataFrame, start: dt.date, end: dt.date, tier1: tuple = TIER1_CODES, generated_time=None
+) -> DataFrame:
+    """State of ``[start, end]`` continued from the stored state of ``start - 1``; only
+    daily rows from ``start`` on are read."""
+    rows = daily.drop("generated_time").withColumnRenamed("submission_date", "date_last_seen")
+    carried = prev_state.drop("submission_date", "generated_time")
+    state = backfill_last_seen(
+        rows,
+        "client_id",
+        "date_last_seen",
+        start,
+        end,
+        criteria={"date_last_seen_in_tier1_country": F.col("country").isin(list(tier1))},
+        carried=carried,
+    )
+    return state.select(
+        "submission_date",
+        _gen(generated_time).alias("generated_time"),
+        "date_last_seen",
+        "date_last_seen_in_tier1_country",
+        *DAILY_PAYLOAD,
+    )

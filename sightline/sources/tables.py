@@ -95,8 +95,13 @@ def read_days(
     return df.select(*schemas.column_names(ddl))
 
 
-def stored_days(spark: SparkSession, root: str, day_col: str) -> set[dt.date]:
-    """Days that have a partition folder below ``root`` (metadata only, no data read)."""
+def stored_days(spark: SparkSession, root: str, day_col: str, committed_only: bool = False) -> set[dt.date]:
+    """Days that have a partition folder below ``root`` (metadata only, no data read).
+
+    With ``committed_only``, only folders written by :func:`write_day` whose write
+    committed (they hold a ``_SUCCESS`` marker) count, so a day whose writer died
+    half way is treated as not stored.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -108,6 +113,8 @@ def stored_days(spark: SparkSession, root: str, day_col: str) -> set[dt.date]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
+            if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
             out.add(dt.date.fromisoformat(name[len(prefix):]))
     return out
 
