@@ -54,11 +54,15 @@ def _state(name: str, daily: str) -> str:
   QUALIFY c.submission_date = max(c.submission_date) OVER w)"""
 
 
-_LIVE = f"{_EVENTS},\n{_daily('users_daily', 'all_events', 'CAST(submission_timestamp AS DATE)', 'submission_timestamp')}"
+_LIVE_DAY = "CAST(timezone('UTC', submission_timestamp) AS DATE)"
+_LIVE = f"{_EVENTS},\n{_daily('users_daily', 'all_events', _LIVE_DAY, 'submission_timestamp')}"
 _EXPORT = _daily("export_daily", "account_event_export", "event_date", "event_time")
 
 # Conformed and stacked log events.
-ALL_EVENTS_SQL = f"WITH {_EVENTS}\nSELECT submission_timestamp, user_id, country, event_type FROM all_events"
+ALL_EVENTS_SQL = (
+    f"WITH {_EVENTS}\nSELECT timezone('UTC', submission_timestamp) AS submission_timestamp, user_id, country, event_type "
+    "FROM all_events"
+)
 
 # Account users daily of the live logs.
 USERS_DAILY_SQL = f"WITH {_LIVE}\nSELECT * FROM users_daily"
@@ -113,7 +117,7 @@ FROM recoded GROUP BY 1"""
 
 # Tier-1 event counts and flags per account and day.
 TIER1_FLAGS_SQL = f"""WITH {_EVENTS}
-SELECT CAST(submission_timestamp AS DATE) AS submission_date, user_id,
+SELECT CAST(timezone('UTC', submission_timestamp) AS DATE) AS submission_date, user_id,
   CAST(count(*) FILTER (WHERE country IN {_TIER1_NAMES}) AS BIGINT) AS tier1_events,
   count(*) FILTER (WHERE country IN {_TIER1_NAMES}) > 0 AS seen_in_tier1_country
 FROM all_events
@@ -122,7 +126,7 @@ GROUP BY 1, 2"""
 
 # Daily event and user counts per log and event type.
 EVENT_TYPE_COUNTS_SQL = f"""WITH {_EVENTS}
-SELECT log, CAST(submission_timestamp AS DATE) AS day, event_type,
+SELECT log, CAST(timezone('UTC', submission_timestamp) AS DATE) AS day, event_type,
   CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
   coalesce(event_type IN ({_PASSIVE}), false) AS passive
 FROM all_events GROUP BY 1, 2, 3"""
@@ -132,8 +136,34 @@ ARRIVAL_LAG_SQL = """WITH rows AS (
   SELECT 'auth' AS log, "timestamp" AS ts, receiveTimestamp AS rts FROM account_auth_log
   UNION ALL SELECT 'bounce', "timestamp", receiveTimestamp FROM account_bounce_log
   UNION ALL SELECT 'content', "timestamp", receiveTimestamp FROM account_content_log)
-SELECT log, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS entries,
+SELECT log, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS entries,
   CAST(count(*) FILTER (WHERE epoch_us(rts) - epoch_us(ts) > 3600000000) AS BIGINT) AS late_1h,
   CAST(count(*) FILTER (WHERE epoch_us(rts) - epoch_us(ts) > 86400000000) AS BIGINT) AS late_1d,
   max(epoch_us(rts) - epoch_us(ts)) / 1000000.0 AS max_lag_seconds
 FROM rows GROUP BY 1, 2"""
+
+# Live state of the newest day (the one-day step's output).
+LAST_SEEN_STEP_SQL = f"""{LAST_SEEN_SQL}
+WHERE submission_date = (SELECT max(CAST(timezone('UTC', "timestamp") AS DATE)) FROM account_auth_log)"""
+
+# Export state of the day before the cutover.
+EXPORT_LAST_SEEN_STEP_SQL = f"{EXPORT_LAST_SEEN_SQL}\nWHERE submission_date = DATE '2019-03-27'"
+
+# The empty seed state.
+LAST_SEEN_SEED_SQL = """SELECT CAST(NULL AS DATE) AS submission_date, CAST(NULL AS DATE) AS date_last_seen,
+  CAST(NULL AS DATE) AS date_last_seen_in_tier1_country, CAST(NULL AS VARCHAR) AS user_id,
+  CAST(NULL AS VARCHAR) AS country
+WHERE false"""
+
+# Log entries with every required field, flat, with their log and UTC event day.
+LOGS_LOAD_SQL = """SELECT 'auth' AS log, CAST(timezone('UTC', "timestamp") AS DATE) AS day, timezone('UTC', "timestamp") AS "timestamp", timezone('UTC', receiveTimestamp) AS receiveTimestamp, insertId,
+  jsonPayload.fields.user_id AS user_id, jsonPayload.fields.country AS country, jsonPayload.fields.event_type AS event_type
+FROM account_auth_log WHERE "timestamp" IS NOT NULL AND insertId IS NOT NULL AND jsonPayload IS NOT NULL
+UNION ALL
+SELECT 'content', CAST(timezone('UTC', "timestamp") AS DATE), timezone('UTC', "timestamp"), timezone('UTC', receiveTimestamp), insertId,
+  jsonPayload.fields.user_id, jsonPayload.fields.country, jsonPayload.fields.event_type
+FROM account_content_log WHERE "timestamp" IS NOT NULL AND insertId IS NOT NULL AND jsonPayload IS NOT NULL
+UNION ALL
+SELECT 'bounce', CAST(timezone('UTC', "timestamp") AS DATE), timezone('UTC', "timestamp"), timezone('UTC', receiveTimestamp), insertId,
+  jsonPayload.fields.user_id, CAST(NULL AS VARCHAR), jsonPayload.fields.event_type
+FROM account_bounce_log WHERE "timestamp" IS NOT NULL AND insertId IS NOT NULL AND jsonPayload IS NOT NULL"""

@@ -88,3 +88,15 @@ SELECT client_id,
   CAST((((hi_s % 100 + 100) % 100) * 16 + ((lo_s % 100) + 100) % 100) % 100 AS BIGINT) AS shard,
   CAST((CAST(hi_u AS UHUGEINT) * CAST(18446744073709551616 AS UHUGEINT) + lo_u) % 100 AS BIGINT) AS shard_unsigned
 FROM signed"""
+
+# State of the newest day (the one-day step's output).
+LAST_SEEN_STEP_SQL = f"{LAST_SEEN_SQL}\nWHERE submission_date = (SELECT max(submission_date_s3) FROM desktop_clients_daily)"
+
+# Rows of the desktop daily table that carry every required field.
+DAILY_LOAD_SQL = """SELECT * FROM desktop_clients_daily
+WHERE submission_date_s3 IS NOT NULL AND client_id IS NOT NULL AND active_hours_sum IS NOT NULL
+  AND attribution IS NOT NULL AND attribution.source IS NOT NULL"""
+
+# All rows of the clients whose 16-byte id falls in shards 0 to 9 of 100.
+SAMPLE_BY_SHARD_SQL = f"""WITH s AS ({CLIENT_SHARDS_SQL})
+SELECT d.* FROM desktop_clients_daily d JOIN s USING (client_id) WHERE s.shard < 10"""

@@ -154,3 +154,12 @@ SELECT d.submission_date,
   CAST(count(*) FILTER (WHERE d.submission_date - last_day < 7) AS BIGINT) AS wau,
   CAST(count(*) FILTER (WHERE d.submission_date - last_day < 1) AS BIGINT) AS dau
 FROM last, d GROUP BY 1"""
+
+# State of the newest day (the one-day step's output).
+LAST_SEEN_STEP_SQL = f"{LAST_SEEN_SQL}\nWHERE submission_date = (SELECT max(submission_date_s3) FROM mobile_core_pings)"
+
+# State of the seed day 2017-01-01.
+LAST_SEEN_SEED_SQL = f"{LAST_SEEN_SQL}\nWHERE submission_date = DATE '2017-01-01'"
+
+# Raw pings that carry every required field.
+PINGS_LOAD_SQL = "SELECT * FROM mobile_core_pings WHERE submission_date_s3 IS NOT NULL AND metadata IS NOT NULL"

@@ -98,6 +98,19 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
     return dedup_latest(with_id, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in PING_TIE_BREAK])
 
 
+def kept_pings(
+    pings: DataFrame, start: dt.date | None = None, end: dt.date | None = None, canary: str = CANARY_CLIENT_ID
+) -> DataFrame:
+    """The pings the daily rollup counts: a client id, not the canary, newest copy only.
+
+    Client ids are still as sent; the canary is removed before the shuffle, since it
+    would be dropped after deduplication anyway and it is a hot key.
+    """
+    p = _in_range(pings, "submission_date_s3", start, end)
+    p = p.where(F.col("client_id").isNotNull() & (F.lower(F.col("client_id")) != F.lit(canary)))
+    return dedup_latest(p, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in PING_TIE_BREAK])
+
+
 def clients_daily(
     pings: DataFrame,
     start: dt.date | None = None,
@@ -110,12 +123,9 @@ def clients_daily(
     first ping came earliest).
 
     Pings are deduplicated on the id as sent, then ids are lower-cased, so pings sent
-    as 'A' and 'a' merge and all count. The canary id is removed before the shuffle:
-    it would be dropped after deduplication anyway, and it is a hot key.
+    as 'A' and 'a' merge and all count.
     """
-    p = _in_range(pings, "submission_date_s3", start, end)
-    p = p.where(F.col("client_id").isNotNull() & (F.lower(F.col("client_id")) != F.lit(canary)))
-    p = dedup_latest(p, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in PING_TIE_BREAK])
+    p = kept_pings(pings, start, end, canary)
     flat = p.select(
         F.col("submission_date_s3").alias("submission_date"),
         F.lower(F.col("client_id")).alias("client_id"),
