@@ -167,3 +167,19 @@ UNION ALL
 SELECT 'bounce', CAST(timezone('UTC', "timestamp") AS DATE), timezone('UTC', "timestamp"), timezone('UTC', receiveTimestamp), insertId,
   jsonPayload.fields.user_id, CAST(NULL AS VARCHAR), jsonPayload.fields.event_type
 FROM account_bounce_log WHERE "timestamp" IS NOT NULL AND insertId IS NOT NULL AND jsonPayload IS NOT NULL"""
+
+# Each log entry once, with the earliest receive time among its copies.
+STREAM_DEDUP_SQL = """WITH e AS (
+  SELECT 'auth' AS log, insertId, "timestamp" AS ts, receiveTimestamp AS rts, jsonPayload.fields.user_id AS user_id,
+    jsonPayload.fields.country AS country, jsonPayload.fields.event_type AS event_type FROM account_auth_log
+  UNION ALL SELECT 'content', insertId, "timestamp", receiveTimestamp, jsonPayload.fields.user_id,
+    jsonPayload.fields.country, jsonPayload.fields.event_type FROM account_content_log
+  UNION ALL SELECT 'bounce', insertId, "timestamp", receiveTimestamp, jsonPayload.fields.user_id,
+    CAST(NULL AS VARCHAR), jsonPayload.fields.event_type FROM account_bounce_log)
+SELECT log, insertId, timezone('UTC', ts) AS submission_timestamp, timezone('UTC', rts) AS receive_timestamp,
+  user_id, country, event_type
+FROM e QUALIFY row_number() OVER (PARTITION BY log, insertId ORDER BY rts) = 1"""
+
+# Distinct active accounts per UTC day.
+LIVE_DAU_SQL = f"""WITH {_LIVE}
+SELECT submission_date, CAST(count(*) AS BIGINT) AS dau FROM users_daily GROUP BY 1"""

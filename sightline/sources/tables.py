@@ -125,3 +125,10 @@ def day_span(df: DataFrame, day: Column) -> tuple[dt.date, dt.date]:
     if row is None or row["lo"] is None:
         raise ValueError("the input has no rows, so it has no date range")
     return row["lo"], row["hi"]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
