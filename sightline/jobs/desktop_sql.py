@@ -100,3 +100,10 @@ WHERE submission_date_s3 IS NOT NULL AND client_id IS NOT NULL AND active_hours_
 # All rows of the clients whose 16-byte id falls in shards 0 to 9 of 100.
 SAMPLE_BY_SHARD_SQL = f"""WITH s AS ({CLIENT_SHARDS_SQL})
 SELECT d.* FROM desktop_clients_daily d JOIN s USING (client_id) WHERE s.shard < 10"""
+
+# Daily totals over the rows that pass the load's required-field check.
+DAILY_TO_TOTALS_SQL = MAU_TOTAL_SQL.replace(
+    "SELECT DISTINCT * FROM desktop_clients_daily",
+    "SELECT DISTINCT * FROM desktop_clients_daily WHERE submission_date_s3 IS NOT NULL AND client_id IS NOT NULL "
+    "AND active_hours_sum IS NOT NULL AND attribution IS NOT NULL AND attribution.source IS NOT NULL",
+)
