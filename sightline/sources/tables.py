@@ -49,7 +49,8 @@ def write_day(df: DataFrame, root: str, day_col: str, day: dt.date) -> None:
     ``df`` leaves the partition empty, and the day value comes from the path, so a
     stored row's day always equals the day it was written for.
     """
-    df.drop(day_col).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day_col}={day.isoformat()}")
+    rows = df.drop(day_col).hint("rebalance")
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day_col}={day.isoformat()}")
 
 
 def write_days(df: DataFrame, root: str, day_col: str, days: Iterable[dt.date]) -> None:
@@ -58,11 +59,17 @@ def write_days(df: DataFrame, root: str, day_col: str, days: Iterable[dt.date])
     Dynamic partition overwrite replaces every day that has rows. Days of ``days``
     without rows are then written empty, so a day whose input vanished ends up empty.
     The set of written days is observed during the same write (at most one value
-    per day), so ``df`` is computed once.
+    per day), so ``df`` is computed once. A rebalance on the day lets adaptive
+    execution size the files of each day and split a very large day, instead of
+    every task writing a small file into every day.
     """
     wanted = set(days)
     seen = Observation(f"days_{uuid.uuid4().hex}")
-    observed = df.where(F.col(day_col).isin(sorted(wanted))).observe(seen, F.collect_set(day_col).alias("days"))
+    observed = (
+        df.where(F.col(day_col).isin(sorted(wanted)))
+        .hint("rebalance", day_col)
+        .observe(seen, F.collect_set(day_col).alias("days"))
+    )
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
