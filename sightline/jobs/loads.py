@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sightline.functions.ids import utc_day
 from sightline.jobs.common import run_folder
 from sightline.sources import schemas
-from sightline.sources.tables import read_raw, split_required
+from sightline.sources.tables import read_typed, split_required
 
 LOG_TABLES = {"auth": "account_auth_log", "content": "account_content_log", "bounce": "account_bounce_log"}
 
@@ -40,14 +40,22 @@ def load_typed_table(
         )
 
 
+EXTENSIONS = {"parquet": "parquet", "orc": "orc", "json": "json", "csv": "csv"}
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A raw table ``<name>.<ext>`` of the given format, read with its declared schema."""
+    return read_typed(spark, f"{data_dir.rstrip('/')}/{name}.{EXTENSIONS[fmt]}", schemas.RAW_TABLES[name], fmt)
+
+
 def read_loaded(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).option("basePath", root).parquet(root).select(*schemas.column_names(ddl))
 
 
-def load_desktop(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def load_desktop(spark: SparkSession, data_dir: str, folder: str, fmt: str = "parquet") -> DataFrame:
     name = "desktop_clients_daily"
     load_typed_table(
-        read_raw(spark, data_dir, name),
+        read_input(spark, data_dir, name, fmt),
         list(schemas.REQUIRED_FIELDS[name]),
         f"{folder}/{name}",
         f"{folder}/quarantine/{name}",
@@ -57,10 +65,10 @@ def load_desktop(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return read_loaded(spark, f"{folder}/{name}", schemas.DESKTOP_CLIENTS_DAILY)
 
 
-def load_mobile(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def load_mobile(spark: SparkSession, data_dir: str, folder: str, fmt: str = "parquet") -> DataFrame:
     name = "mobile_core_pings"
     load_typed_table(
-        read_raw(spark, data_dir, name),
+        read_input(spark, data_dir, name, fmt),
         list(schemas.REQUIRED_FIELDS[name]),
         f"{folder}/{name}",
         f"{folder}/quarantine/{name}",
@@ -85,11 +93,11 @@ def flatten_log(df: DataFrame, log: str) -> DataFrame:
     )
 
 
-def load_account_logs(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def load_account_logs(spark: SparkSession, data_dir: str, folder: str, fmt: str = "parquet") -> DataFrame:
     """Each log checked and stored flat, partitioned by the UTC day of its event."""
     frames = []
     for log, name in LOG_TABLES.items():
-        raw = read_raw(spark, data_dir, name)
+        raw = read_input(spark, data_dir, name, fmt)
         good, bad = split_required(raw, list(schemas.REQUIRED_FIELDS[name]))
         root = f"{folder}/account_logs/{log}"
         flatten_log(good, log).drop("log").write.mode("overwrite").option(
@@ -107,19 +115,25 @@ def load_account_logs(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return out.select(*schemas.column_names(schemas.ACCOUNT_LOG_FLAT))
 
 
-def desktop_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def desktop_daily_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Load the desktop daily table with its schema; return the stored rows."""
-    return load_desktop(spark, data_dir, run_folder(spark, "desktop_daily_load", out_dir))
+    return load_desktop(spark, data_dir, run_folder(spark, "desktop_daily_load", out_dir), fmt)
 
 
-def mobile_pings_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mobile_pings_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Load the mobile core pings with their nested schema; return the stored rows."""
-    return load_mobile(spark, data_dir, run_folder(spark, "mobile_pings_load", out_dir))
+    return load_mobile(spark, data_dir, run_folder(spark, "mobile_pings_load", out_dir), fmt)
 
 
-def account_logs_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def account_logs_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Load the three account logs, flat and partitioned by event day; return the stored rows."""
-    return load_account_logs(spark, data_dir, run_folder(spark, "account_logs_load", out_dir))
+    return load_account_logs(spark, data_dir, run_folder(spark, "account_logs_load", out_dir), fmt)
 
 
 def stored_logs_as_events(loaded: DataFrame) -> DataFrame:

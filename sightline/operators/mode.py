@@ -47,3 +47,66 @@ def modal_values(
         for i, c in enumerate(cols)
     ]
     return counted.groupBy(*keys).agg(*picks)
+
+
+def rollup_with_modes(
+    df: DataFrame,
+    keys: Sequence[str],
+    mode_cols: Sequence[str],
+    order: str,
+    tie: str = "earliest",
+    sums: dict | None = None,
+    mins: dict | None = None,
+    cluster_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per group: sums and minimums of per-row expressions plus the modal value of
+    each column in ``mode_cols`` (tie rule as in :func:`modal_values`).
+
+    Everything comes from one pass: each row contributes one measure entry and one entry
+    per non-NULL mode column to an unpivoted stream, which is counted with a partial
+    aggregate before the shuffle, then folded back per group. Every group appears,
+    since each row carries its measure entry. Output: keys, then ``sums``, ``mins`` and
+    ``mode_cols`` in that order.
+
+    ``cluster_by`` (a subset of ``keys``, typically the entity id) shuffles the counted
+    entries on those columns only; the fold then needs no further shuffle, and a later
+    per-entity window (the last-seen state) reuses the same partitioning.
+    """
+    if tie not in ("earliest", "latest"):
+        raise ValueError("tie must be 'earliest' or 'latest'")
+    sums, mins = dict(sums or {}), dict(mins or {})
+    types = {f.name: f.dataType for f in df.schema.fields}
+    measure_names = [*sums, *mins]
+    measure_fields = [F.lit(None).cast("long").alias(f"_m{i}") for i in range(len(measure_names))]
+
+    def entry(col_id: int, value, measures) -> "F.Column":
+        return F.struct(F.lit(col_id).alias("_col"), value.alias("_val"), *measures)
+
+    measure_values = [F.coalesce(expr, F.lit(0)).cast("long") for expr in sums.values()]
+    measure_values += [expr.cast("long") for expr in mins.values()]
+    entries = F.array(
+        entry(-1, F.lit(None).cast("string"), [v.alias(f"_m{i}") for i, v in enumerate(measure_values)]),
+        *[entry(i, F.col(c).cast("string"), measure_fields) for i, c in enumerate(mode_cols)],
+    )
+    long_form = df.select(*keys, F.col(order).cast("long").alias("_ord"), F.inline(entries)).where(
+        (F.col("_col") < 0) | F.col("_val").isNotNull()
+    )
+    n_sums = len(sums)
+    counted = long_form.groupBy(*keys, "_col", "_val").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_ord").alias("_first"),
+        F.max("_ord").alias("_last"),
+        *[(F.sum if i < n_sums else F.min)(f"_m{i}").alias(f"_m{i}") for i in range(len(measure_names))],
+    )
+    if cluster_by:
+        counted = counted.repartition(*cluster_by)
+    when_pos = F.col("_first") if tie == "earliest" else -F.col("_last")
+    rank = F.struct((-F.col("_n")).alias("n"), when_pos.alias("t"), F.col("_val").alias("v"))
+    folded = [
+        F.max(F.when(F.col("_col") == -1, F.col(f"_m{i}"))).alias(name) for i, name in enumerate(measure_names)
+    ]
+    picks = [
+        F.min_by(F.col("_val"), F.when(F.col("_col") == i, rank)).cast(types[c]).alias(c)
+        for i, c in enumerate(mode_cols)
+    ]
+    return counted.groupBy(*keys).agg(*folded, *picks)

@@ -98,6 +98,9 @@ def users_daily(
     per_country = e.groupBy("submission_date", "user_id", "country").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_first")
     )
+    # Shuffle the (small) per-country counts on the account only: the per-day fold and a
+    # later per-account state window then need no further shuffle.
+    per_country = per_country.repartition("user_id")
     rank = F.when(
         F.col("country").isNotNull(),
         F.struct((-F.col("_n")).alias("n"), F.col("_first").alias("t"), F.col("country").alias("v")),

@@ -21,8 +21,8 @@ from sightline.functions.ids import id_bucket
 from sightline.operators.counts import active_user_counts, age_measures, segment_totals
 from sightline.operators.dedup import dedup_latest
 from sightline.operators.last_seen import advance_last_seen_dates, backfill_last_seen
-from sightline.operators.mode import modal_values
-from sightline.operators.rollup import guarded_sum, safe_unix_date
+from sightline.operators.mode import rollup_with_modes
+from sightline.operators.rollup import in_counter_range, safe_unix_date
 
 # Modal dimensions of the daily rollup: output name and the ping field it comes from.
 DIMENSIONS = {
@@ -134,14 +134,24 @@ def clients_daily(
         *COUNTERS,
         *[F.col(src).alias(name) for name, src in DIMENSIONS.items()],
     )
-    keys = ["submission_date", "client_id"]
-    sums = flat.groupBy(*keys).agg(
-        safe_unix_date(F.min("profile_date")).alias("profile_date"),
-        *[guarded_sum(c).alias(c) for c in COUNTERS],
+    rolled = rollup_with_modes(
+        flat,
+        ["submission_date", "client_id"],
+        list(DIMENSIONS),
+        "_ts",
+        tie="earliest",
+        sums={c: F.when(in_counter_range(c), F.col(c)) for c in COUNTERS},
+        mins={"profile_date": F.col("profile_date")},
+        cluster_by=["client_id"],
+    )
+    return rolled.select(
+        "submission_date",
+        _gen(generated_time).alias("generated_time"),
+        "client_id",
+        safe_unix_date(F.col("profile_date")).alias("profile_date"),
+        *COUNTERS,
+        *DIMENSIONS,
     )
-    modes = modal_values(flat, keys, list(DIMENSIONS), "_ts", tie="earliest")
-    joined = sums.join(modes, keys, "left")
-    return joined.select("submission_date", _gen(generated_time).alias("generated_time"), *DAILY_PAYLOAD)
 
 
 def last_seen_seed(daily: DataFrame, seed_day: dt.date, tier1: tuple = TIER1_CODES, generated_time=None) -> DataFrame:

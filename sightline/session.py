@@ -27,10 +27,12 @@ def build_session(master: str | None = None, app_name: str = "sightline", **conf
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the cluster names it in spark.checkpoint.dir.
+    """The folder every executor can reach, as the cluster names it.
 
-    Jobs that store intermediate tables or cut lineage write below it. A machine-local
-    folder would be lost with the executor that wrote it, so there is no fallback.
+    Jobs that store intermediate tables or cut lineage write below it: the session's
+    ``spark.checkpoint.dir``, else its checkpoint directory, else a folder below the
+    warehouse directory (where the cluster keeps managed tables). A machine-local
+    temporary folder would be lost with the executor that wrote it, so none is used.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -38,7 +40,10 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/sightline-work"
+    raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

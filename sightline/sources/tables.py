@@ -22,6 +22,19 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, schema: str | None =
     return spark.read.schema(ddl).parquet(table_path(data_dir, name))
 
 
+def read_typed(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Files of any supported format (parquet, orc, json lines, csv) read with a declared
+    schema. Readers do not enforce NOT NULL; check required fields with :func:`split_required`."""
+    if fmt not in ("parquet", "orc", "json", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    reader = spark.read.schema(ddl).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", options.pop("header", "true"))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(path)
+
+
 def missing_fields(fields: Sequence[str]) -> Column:
     """Array of the names of ``fields`` (dotted paths allowed) that are NULL on the row."""
     return F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields]))
@@ -92,14 +105,39 @@ def read_days(
 ) -> DataFrame:
     """A stored day-partitioned table read with its schema, columns in schema order.
 
-    The day filter prunes partitions. Works for tables with no rows at all.
+    The day filter prunes partitions. A single day is read straight from its folder,
+    so a day-by-day job does not list the whole table every day. Works for tables
+    with no rows at all.
     """
+    names = schemas.column_names(ddl)
+    if start is not None and start == end:
+        folder = f"{root.rstrip('/')}/{day_col}={start.isoformat()}"
+        if not path_exists(spark, folder):
+            return spark.createDataFrame([], ddl).select(*names)
+        payload = ", ".join(part for part in _split_ddl(ddl) if part.split(" ")[0] != day_col)
+        one = spark.read.schema(payload).parquet(folder).withColumn(day_col, F.lit(start))
+        return one.select(*names)
     df = spark.read.schema(ddl).option("basePath", root).parquet(root)
     if start is not None:
         df = df.where(F.col(day_col) >= F.lit(start))
     if end is not None:
         df = df.where(F.col(day_col) <= F.lit(end))
-    return df.select(*schemas.column_names(ddl))
+    return df.select(*names)
+
+
+def _split_ddl(ddl: str) -> list[str]:
+    parts, depth, token = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append(token.strip())
+            token = ""
+        else:
+            token += ch
+    return parts
 
 
 def stored_days(spark: SparkSession, root: str, day_col: str, committed_only: bool = False) -> set[dt.date]:
