@@ -39,6 +39,38 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: Sequenc
     writer.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
+def write_batch_by_day(df: DataFrame, root: str, batch_id: int, day_col: str) -> None:
+    """Write one micro-batch as ``root/<day>=D/batch_id=N`` folders; a replayed batch
+    replaces exactly its own folders (dynamic partition overwrite)."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col, "batch_id")
+        .parquet(root)
+    )
+
+
+def days_in(df: DataFrame, day_col: str) -> list:
+    """The distinct days of a micro-batch (a handful: a batch spans its lateness window)."""
+    return [r[0] for r in df.select(day_col).distinct().collect() if r[0] is not None]
+
+
+def read_batch_days(
+    spark: SparkSession, root: str, ddl: str, day_col: str, days: Sequence, before: int | None = None
+) -> DataFrame | None:
+    """Rows stored for the given days only (their folders are listed, nothing else),
+    optionally only from batches before ``before``; None when none exist."""
+    paths = [f"{root.rstrip('/')}/{day_col}={d.isoformat()}" for d in days]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return None
+    df = spark.read.schema(ddl + ", batch_id bigint").option("basePath", root).parquet(*paths)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    return df
+
+
 def read_batches(spark: SparkSession, root: str, ddl: str, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier batches (all, or those before ``before``); None if none yet."""
     if not path_exists(spark, root):

@@ -21,12 +21,15 @@ from sightline.plans import mobile as mobile_plan
 from sightline.sources import schemas
 from sightline.sources.tables import days_between, path_exists, read_days, write_days
 from sightline.streaming.common import (
+    days_in,
     newest_version,
+    read_batch_days,
     read_batches,
     read_stream,
     run_until_caught_up,
     stream_paths,
     write_batch,
+    write_batch_by_day,
 )
 
 LOGS = {"auth": "account_auth_log", "content": "account_content_log", "bounce": "account_bounce_log"}
@@ -75,14 +78,14 @@ def account_events_stream_dedup(
     root = f"{folder}/entries"
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
         w = Window.partitionBy("log", "insertId").orderBy(F.col("receive_timestamp").asc())
         first = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-        earlier = read_batches(spark, root, FLAT_EVENTS, before=batch_id)
+        earlier = read_batch_days(spark, root, FLAT_EVENTS, "day", days_in(df, "day"), before=batch_id)
         if earlier is not None:
-            days = first.select("day").distinct()
-            seen = earlier.join(days, "day", "left_semi").select("log", "insertId")
-            first = first.join(seen, ["log", "insertId"], "left_anti")
-        write_batch(first, root, batch_id, ["day"])
+            first = first.join(earlier.select("log", "insertId"), ["log", "insertId"], "left_anti")
+        write_batch_by_day(first, root, batch_id, "day")
+        df.unpersist()
 
     run_until_caught_up(_log_streams(spark, data_dir, paths, max_files_per_trigger), f"{folder}/checkpoint", batch)
     stored = read_batches(spark, root, FLAT_EVENTS)
@@ -104,7 +107,7 @@ def mobile_pings_stream_dedup(
     location = stream_paths(data_dir, ["mobile_core_pings"], paths)["mobile_core_pings"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(mobile_plan.dedup_pings(df), root, batch_id, ["submission_date_s3"])
+        write_batch_by_day(mobile_plan.dedup_pings(df), root, batch_id, "submission_date_s3")
 
     run_until_caught_up(read_stream(spark, location, schemas.MOBILE_CORE_PINGS, max_files_per_trigger), f"{folder}/checkpoint", batch)
     stored = read_batches(spark, root, schemas.MOBILE_CORE_PINGS)
@@ -128,15 +131,19 @@ def mobile_stream_clients_daily(
     location = stream_paths(data_dir, ["mobile_core_pings"], paths)["mobile_core_pings"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, pings_root, batch_id, ["submission_date_s3"])
+        df = df.persist()
+        write_batch_by_day(df, pings_root, batch_id, "submission_date_s3")
         touched = df.where(F.col("client_id").isNotNull()).select(
             F.col("submission_date_s3"), F.lower("client_id").alias("_lower_id")
         ).distinct()
-        stored = read_batches(spark, pings_root, schemas.MOBILE_CORE_PINGS).drop("batch_id")
-        stored = stored.withColumn("_lower_id", F.lower("client_id")).join(
-            touched, ["submission_date_s3", "_lower_id"], "left_semi"
-        ).drop("_lower_id")
-        write_batch(mobile_plan.clients_daily(stored), daily_root, batch_id, ["submission_date"])
+        days = days_in(df, "submission_date_s3")
+        stored = read_batch_days(spark, pings_root, schemas.MOBILE_CORE_PINGS, "submission_date_s3", days)
+        if stored is not None:
+            stored = stored.drop("batch_id").withColumn("_lower_id", F.lower("client_id")).join(
+                touched, ["submission_date_s3", "_lower_id"], "left_semi"
+            ).drop("_lower_id")
+            write_batch_by_day(mobile_plan.clients_daily(stored), daily_root, batch_id, "submission_date")
+        df.unpersist()
 
     run_until_caught_up(read_stream(spark, location, schemas.MOBILE_CORE_PINGS, max_files_per_trigger), f"{folder}/checkpoint", batch)
     stored = read_batches(spark, daily_root, schemas.MOBILE_CLIENTS_DAILY)
@@ -155,11 +162,14 @@ def account_events_stream_users_daily(
     events_root, daily_root = f"{folder}/events", f"{folder}/users_daily"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, events_root, batch_id, ["day"])
+        df = df.persist()
+        write_batch_by_day(df, events_root, batch_id, "day")
         touched = accounts_plan.active_events(df).select("day", "user_id").distinct()
-        stored = read_batches(spark, events_root, FLAT_EVENTS).drop("batch_id")
-        stored = stored.join(touched, ["day", "user_id"], "left_semi")
-        write_batch(accounts_plan.live_users_daily(stored), daily_root, batch_id, ["submission_date"])
+        stored = read_batch_days(spark, events_root, FLAT_EVENTS, "day", days_in(df, "day"))
+        if stored is not None:
+            stored = stored.drop("batch_id").join(touched, ["day", "user_id"], "left_semi")
+            write_batch_by_day(accounts_plan.live_users_daily(stored), daily_root, batch_id, "submission_date")
+        df.unpersist()
 
     run_until_caught_up(_log_streams(spark, data_dir, paths, max_files_per_trigger), f"{folder}/checkpoint", batch)
     stored = read_batches(spark, daily_root, schemas.ACCOUNT_USERS_DAILY)
@@ -219,7 +229,7 @@ def mobile_stream_watermarked_daily(
         prev = marks.agg(F.max("newest_day").alias("n"), F.max("final_before").alias("f")).first() if marks else None
         newest, final_before = (prev["n"], prev["f"]) if prev else (None, None)
         on_time = df if final_before is None else df.where(F.col("submission_date_s3") >= F.lit(final_before))
-        write_batch(on_time, pings_root, batch_id, ["submission_date_s3"])
+        write_batch_by_day(on_time, pings_root, batch_id, "submission_date_s3")
         batch_newest = on_time.agg(F.max("submission_date_s3")).first()[0]
         newest = max(d for d in (newest, batch_newest) if d is not None) if (newest or batch_newest) else None
         if newest is None:
@@ -230,9 +240,10 @@ def mobile_stream_watermarked_daily(
         ).first()[0]
         if done_from is not None and done_from < new_final_before:
             closing = days_between(done_from, new_final_before - dt.timedelta(days=1))
-            stored = read_batches(spark, pings_root, schemas.MOBILE_CORE_PINGS).drop("batch_id")
-            daily = mobile_plan.clients_daily(stored, closing[0], closing[-1])
-            write_days(daily, daily_root, "submission_date", closing)
+            stored = read_batch_days(spark, pings_root, schemas.MOBILE_CORE_PINGS, "submission_date_s3", closing)
+            if stored is not None:
+                daily = mobile_plan.clients_daily(stored.drop("batch_id"), closing[0], closing[-1])
+                write_days(daily, daily_root, "submission_date", closing)
         final = max(new_final_before, final_before) if final_before else new_final_before
         write_batch(
             spark.createDataFrame([(newest, final)], "newest_day date, final_before date"), marks_root, batch_id
