@@ -20,6 +20,7 @@ from sightline.jobs import accounts as account_jobs
 from sightline.jobs.common import day_before, run_folder, span_of
 from sightline.jobs.loads import load_account_logs, load_desktop, load_mobile, stored_logs_as_events
 from sightline.jobs.runner import run_days
+from sightline.operators.events import stored_plus_live
 from sightline.plans import accounts as accounts_plan
 from sightline.plans import desktop as desktop_plan
 from sightline.plans import mobile as mobile_plan
@@ -252,7 +253,7 @@ def stored_plus_live_totals(
     stored = mobile_plan.mau_by_product(
         mobile_plan.mau_by_dimensions(read_days(spark, f"{folder}/mobile_mau_raw", schemas.MOBILE_MAU_RAW, DAY, None, prev_day))
     )
-    return stored.unionByName(live.where(F.col(DAY) == F.lit(newest_day)))
+    return stored_plus_live(stored, live, DAY, newest_day)
 
 
 # ---------------------------------------------------------------- accounts

@@ -32,3 +32,14 @@ def recode(c: Column | str, mapping: Mapping[str, str], default: str | None = No
 def splice_at_cutover(history: DataFrame, live: DataFrame, day_col: str, cutover: dt.date) -> DataFrame:
     """Rows of ``history`` before ``cutover`` and of ``live`` from it on; nothing is merged."""
     return history.where(F.col(day_col) < F.lit(cutover)).unionByName(live.where(F.col(day_col) >= F.lit(cutover)))
+
+
+def stored_plus_live(stored: DataFrame, live: DataFrame, day_col: str, newest_day: dt.date) -> DataFrame:
+    """Stored rows of the days before ``newest_day`` plus freshly computed rows of that day.
+
+    Stored rows of the newest day, if any, are ignored, so readers never wait for the
+    newest day to be stored and never see it twice.
+    """
+    return stored.where(F.col(day_col) < F.lit(newest_day)).unionByName(
+        live.where(F.col(day_col) == F.lit(newest_day))
+    )

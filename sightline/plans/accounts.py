@@ -20,6 +20,7 @@ from sightline.functions.ids import id_bucket, utc_day
 from sightline.operators.counts import active_user_counts, age_measures, segment_totals
 from sightline.operators.events import conform_events, recode, splice_at_cutover
 from sightline.operators.last_seen import advance_last_seen_dates, backfill_last_seen
+from sightline.operators.rollup import any_match
 
 STATE_COLUMNS = [
     "submission_date",
@@ -107,7 +108,7 @@ def users_daily(
     )
     daily = per_country.groupBy("submission_date", "user_id").agg(
         F.min_by("country", rank).alias("country"),
-        F.max(F.coalesce(F.col("country").isin(list(tier1_names)), F.lit(False))).alias("seen_in_tier1_country"),
+        any_match(F.col("country").isin(list(tier1_names))).alias("seen_in_tier1_country"),
     )
     return daily.select(
         "submission_date", _gen(generated_time).alias("generated_time"), "user_id", "country", "seen_in_tier1_country"
