@@ -81,8 +81,13 @@ def account_state_spliced(
 
 
 def account_mau_raw(spark: SparkSession, data_dir: str, cutover: dt.date = ACCOUNT_CUTOVER_DAY) -> DataFrame:
-    """Exact account metric cells, spliced from history and live state."""
-    return plan.mau_raw(account_state_spliced(spark, data_dir, cutover))
+    """Exact account metric cells, spliced from history and live activity, counted from
+    the two daily rollups without materialising either state."""
+    history = export_users_daily(spark, data_dir)
+    live = account_users_daily(spark, data_dir)
+    return plan.mau_raw_from_daily(
+        history, span_of(history, "submission_date", None, None), live, span_of(live, "submission_date", None, None), cutover
+    )
 
 
 def account_mau_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,11 @@ def desktop_last_seen_backfill(
 def desktop_mau_by_dimensions(
     spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """Exact desktop metric cells of every day of the range."""
-    return plan.mau_by_dimensions(desktop_last_seen_backfill(spark, data_dir, start, end))
+    """Exact desktop metric cells of every day of the range, counted from the daily
+    table without materialising the state."""
+    daily = daily_table(spark, data_dir)
+    start, end = span_of(daily, plan.DAY, start, end)
+    return plan.mau_by_dimensions_from_daily(daily, start, end)
 
 
 def desktop_mau_total(

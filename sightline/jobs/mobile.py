@@ -54,11 +54,13 @@ def mobile_last_seen_backfill(
 def mobile_mau_raw(
     spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """Exact mobile metric cells of every reported day of the range."""
+    """Exact mobile metric cells of every reported day of the range, counted from the
+    daily rollup without materialising the state."""
     p = pings(spark, data_dir)
     lo, hi = span_of(p, "submission_date_s3", start, end)
     lo = max(lo, MOBILE_FIRST_REPORTED_DAY)
-    return plan.mau_raw(state_range(spark, data_dir, lo, hi))
+    daily = plan.clients_daily(p, lo - dt.timedelta(days=WINDOW_DAYS - 1), hi)
+    return plan.mau_raw_from_daily(daily, lo, hi)
 
 
 def mobile_mau_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.constants import ACTIVITY_WINDOWS
@@ -101,3 +101,72 @@ def windowed_distinct_estimates(
         for name, n in windows.items()
     ]
     return shifted.groupBy(out_day, *group_cols).agg(*estimates)
+
+
+def trailing_window_counts(
+    daily: DataFrame,
+    id_col: str,
+    day_col: str,
+    start: dt.date,
+    end: dt.date,
+    groups: Mapping[str, Column],
+    criteria: Mapping[str, Column] | None = None,
+    windows: Mapping[str, int] = ACTIVITY_WINDOWS,
+    criteria_windows: Mapping[str, int] | None = None,
+    window: int = 28,
+    keep: Column | None = None,
+    out_day: str = "submission_date",
+) -> DataFrame:
+    """Exact active counts per output day and group, without materialising the state.
+
+    Equal to counting the last-seen state of every day of ``[start, end]`` grouped by
+    the newest row's ``groups`` (name -> expression on the daily row): ``{name}``
+    counts entities seen within ``windows[name]`` days, and ``{prefix}{name}`` those
+    whose newest day meeting criterion ``prefix`` is within ``criteria_windows[name]``
+    days. ``keep`` is a condition on the newest row; an entity whose newest row fails
+    it is not counted that day.
+
+    Each daily row is the entity's newest row for a span of days. Rows are first
+    reduced to counts per (day, span, criterion days, group) with a partial aggregate,
+    and only those counts are expanded over their span, so the expansion grows with
+    the number of cells rather than the number of entities.
+    """
+    criteria = dict(criteria or {})
+    criteria_windows = dict(criteria_windows or windows)
+    low = start - dt.timedelta(days=window - 1)
+    rows = daily.where((F.col(day_col) >= F.lit(low)) & (F.col(day_col) <= F.lit(end)))
+    crit_tmp = {name: f"_met_{i}" for i, name in enumerate(criteria)}
+    rows = rows.select("*", *[F.when(cond, F.col(day_col)).alias(crit_tmp[n]) for n, cond in criteria.items()])
+    by_id = Window.partitionBy(id_col).orderBy(day_col)
+    running = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for tmp in crit_tmp.values():
+        rows = rows.withColumn(tmp, F.max(F.col(tmp)).over(running))
+    rows = rows.withColumn("_next", F.lead(day_col).over(by_id))
+    rows = rows.withColumn("_from", F.greatest(F.col(day_col), F.lit(start))).withColumn(
+        "_to",
+        F.least(
+            F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(end)),
+            F.date_add(F.col(day_col), window - 1),
+            F.lit(end),
+        ),
+    )
+    rows = rows.where(F.col("_from") <= F.col("_to"))
+    if keep is not None:
+        rows = rows.where(F.coalesce(keep, F.lit(False)))
+    reduced = rows.groupBy(
+        F.col(day_col).alias("_seen"),
+        "_from",
+        "_to",
+        *[F.col(t) for t in crit_tmp.values()],
+        *[expr.alias(name) for name, expr in groups.items()],
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    expanded = reduced.withColumn(out_day, F.explode(F.sequence(F.col("_from"), F.col("_to"))))
+
+    def within(since: str, n: int) -> Column:
+        return F.sum(F.when(F.datediff(F.col(out_day), F.col(since)) < n, F.col("_n")).otherwise(0)).cast("long")
+
+    measures = [within("_seen", n).alias(name) for name, n in windows.items()]
+    measures += [
+        within(tmp, n).alias(f"{prefix}{name}") for prefix, tmp in crit_tmp.items() for name, n in criteria_windows.items()
+    ]
+    return expanded.groupBy(out_day, *groups).agg(*measures)

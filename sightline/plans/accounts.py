@@ -17,7 +17,7 @@ from sightline.constants import (
     TIER1_COUNTRY_NAMES,
 )
 from sightline.functions.ids import id_bucket, utc_day
-from sightline.operators.counts import active_user_counts, age_measures, segment_totals
+from sightline.operators.counts import active_user_counts, age_measures, segment_totals, trailing_window_counts
 from sightline.operators.events import conform_events, recode, splice_at_cutover
 from sightline.operators.last_seen import advance_last_seen_dates, backfill_last_seen
 from sightline.operators.rollup import any_match
@@ -213,3 +213,52 @@ def mau_total(cells: DataFrame, tier1: tuple = TIER1_CODES) -> DataFrame:
     return segment_totals(
         cells, ["submission_date"], ["mau", "wau", "dau"], {"tier1": F.col("country").isin(list(tier1))}
     ).select("submission_date", "mau", "wau", "dau", "tier1_mau", "tier1_wau", "tier1_dau")
+
+
+def _cells_from_daily(daily: DataFrame, start: dt.date, end: dt.date, buckets: int) -> DataFrame:
+    rows = daily.drop("generated_time").withColumnRenamed("submission_date", "_day")
+    return trailing_window_counts(
+        rows,
+        "user_id",
+        "_day",
+        start,
+        end,
+        groups={"id_bucket": id_bucket("user_id", buckets), "country": F.col("country")},
+        criteria={"tier1_": F.col("seen_in_tier1_country")},
+        criteria_windows={"mau": 28},
+    )
+
+
+def mau_raw_from_daily(
+    history_daily: DataFrame,
+    history_span: tuple[dt.date, dt.date],
+    live_daily: DataFrame,
+    live_span: tuple[dt.date, dt.date],
+    cutover: dt.date = ACCOUNT_CUTOVER_DAY,
+    first_day: dt.date = ACCOUNT_FIRST_REPORTED_DAY,
+    buckets: int = ID_BUCKETS,
+    generated_time=None,
+) -> DataFrame:
+    """The cells of :func:`mau_raw` over the spliced state, computed from the two daily
+    rollups without building either state: history days before the cutover, live days
+    from it on."""
+    parts = []
+    h_start, h_end = max(history_span[0], first_day), min(history_span[1], cutover - dt.timedelta(days=1))
+    if h_start <= h_end:
+        parts.append(_cells_from_daily(history_daily, h_start, h_end, buckets))
+    l_start, l_end = max(live_span[0], cutover, first_day), live_span[1]
+    if l_start <= l_end:
+        parts.append(_cells_from_daily(live_daily, l_start, l_end, buckets))
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    return cells.select(
+        "submission_date",
+        _gen(generated_time).alias("generated_time"),
+        "mau",
+        "wau",
+        "dau",
+        F.col("tier1_mau").alias("mau_tier1_inclusive"),
+        "id_bucket",
+        "country",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.constants import ID_BUCKETS, VISITED_URI_THRESHOLD
 from sightline.functions.ids import decode_int64, id_bucket, shard_by_id128
-from sightline.operators.counts import active_user_counts, age_measures, segment_totals
+from sightline.operators.counts import active_user_counts, age_measures, segment_totals, trailing_window_counts
 from sightline.operators.dedup import drop_exact_copies
 from sightline.operators.last_seen import advance_days_since, backfill_last_seen, seed_from_window
 
@@ -163,3 +163,31 @@ def last_seen_continue(
         F.datediff(F.col("submission_date"), F.col(DAY)).cast("long").alias("days_since_seen"),
         F.datediff(F.col("submission_date"), F.col("_visited")).cast("long").alias("days_since_visited_5_uri"),
     )
+
+
+def mau_by_dimensions_from_daily(
+    daily: DataFrame, start: dt.date, end: dt.date, buckets: int = ID_BUCKETS, threshold: int = VISITED_URI_THRESHOLD
+) -> DataFrame:
+    """The metric cells of :func:`mau_by_dimensions` straight from the daily table, without
+    building the state: rows are counted per cell before they are spread over their days."""
+    rows = distinct_daily(daily).where(F.col("client_id").isNotNull())
+    cells = trailing_window_counts(
+        rows,
+        "client_id",
+        DAY,
+        start,
+        end,
+        groups={
+            "id_bucket": id_bucket("client_id", buckets),
+            "source": F.col("attribution.source"),
+            "medium": F.col("attribution.medium"),
+            "campaign": F.col("attribution.campaign"),
+            "content": F.col("attribution.content"),
+            "country": F.col("country"),
+            "distribution_id": F.col("distribution_id"),
+        },
+        criteria={"visited_5_uri_": visited_5_uri(threshold)},
+    )
+    return cells.select(
+        "submission_date", *MEASURES, "id_bucket", "source", "medium", "campaign", "content", "country", "distribution_id"
+    )

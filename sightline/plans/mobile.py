@@ -18,7 +18,7 @@ from sightline.constants import (
     TIER1_CODES,
 )
 from sightline.functions.ids import id_bucket
-from sightline.operators.counts import active_user_counts, age_measures, segment_totals
+from sightline.operators.counts import active_user_counts, age_measures, segment_totals, trailing_window_counts
 from sightline.operators.dedup import dedup_latest
 from sightline.operators.last_seen import advance_last_seen_dates, backfill_last_seen
 from sightline.operators.mode import rollup_with_modes
@@ -293,3 +293,45 @@ def last_seen_continue(
         "date_last_seen_in_tier1_country",
         *DAILY_PAYLOAD,
     )
+
+
+def mau_raw_from_daily(
+    daily: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    first_day: dt.date = MOBILE_FIRST_REPORTED_DAY,
+    buckets: int = ID_BUCKETS,
+    generated_time=None,
+) -> DataFrame:
+    """The metric cells of :func:`mau_raw` straight from the daily rollup, without building
+    the state: rows are counted per cell before they are spread over their days."""
+    rows = daily.drop("generated_time").withColumnRenamed("submission_date", "_day")
+    cells = trailing_window_counts(
+        rows,
+        "client_id",
+        "_day",
+        max(start, first_day),
+        end,
+        groups={
+            "id_bucket": id_bucket("client_id", buckets),
+            "product": product_name(F.col("app_name"), F.col("os")),
+            "normalized_channel": F.col("normalized_channel"),
+            "campaign": F.col("campaign"),
+            "country": F.col("country"),
+            "distribution_id": F.col("distribution_id"),
+        },
+        keep=F.col("app_name").isin(list(MOBILE_APPS)) & F.col("os").isin(list(MOBILE_OSES)),
+    )
+    return cells.select(
+        "submission_date",
+        _gen(generated_time).alias("generated_time"),
+        "mau",
+        "wau",
+        "dau",
+        "id_bucket",
+        "product",
+        "normalized_channel",
+        "campaign",
+        "country",
+        "distribution_id",
+    )

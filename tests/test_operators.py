@@ -151,3 +151,24 @@ def test_backfill_continues_from_carried_state(spark):
     rest = backfill_last_seen(daily, "id", "day", mid, day(-1), criteria=crit, carried=before)
     key = lambda df: sorted((r.submission_date, r.id, r.day, r.country, r.crit_day) for r in df.collect())
     assert key(rest) == key(full.where(F.col("submission_date") >= F.lit(mid)))
+
+
+def test_trailing_counts_equal_counts_over_the_state(spark):
+    from sightline.operators.counts import active_user_counts, trailing_window_counts
+
+    rows = _random_daily(5, 40, 50)
+    daily = spark.createDataFrame(rows, "id string, day date, country string, n long")
+    start, end = day(-40), day(-1)
+    crit = {"c_": F.col("n") >= 5}
+    state = backfill_last_seen(daily, "id", "day", start, end, criteria={"c_day": F.col("n") >= 5})
+    age = F.datediff("submission_date", "day")
+    c_age = F.datediff("submission_date", "c_day")
+    keep = F.col("country").isNotNull()
+    exact = active_user_counts(
+        state.where(keep),
+        ["submission_date", "country"],
+        {"mau": age < 28, "wau": age < 7, "dau": age < 1, "c_mau": c_age < 28, "c_wau": c_age < 7, "c_dau": c_age < 1},
+    )
+    fast = trailing_window_counts(daily, "id", "day", start, end, {"country": F.col("country")}, criteria=crit, keep=keep)
+    key = lambda df: sorted(tuple(r[c] for c in ("submission_date", "country", "mau", "wau", "dau", "c_mau", "c_wau", "c_dau")) for r in df.collect())
+    assert key(fast) == key(exact)
