@@ -16,7 +16,6 @@ from sightline.plans import accounts as accounts_plan
 from sightline.plans import desktop as desktop_plan
 from sightline.plans import mobile as mobile_plan
 from sightline.plans import reports as plan
-from sightline.sources.tables import read_raw
 
 # Experiment keys of the flattened view and their column names.
 EXPERIMENT_COLUMNS = {

@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from sightline.functions import array_mode_last, decode_int64, id_bucket, key_value_get, shard_by_id128, utc_day
 

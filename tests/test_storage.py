@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from sightline.jobs import desktop, loads, stateful
 from sightline.jobs.runner import MissingStateError, run_days
 from sightline.sources import schemas
-from sightline.sources.tables import days_between, read_days, stored_days, write_day, write_days
+from sightline.sources.tables import read_days, stored_days, write_day, write_days
 from tests.conftest import rows_of
 
 DDL = "submission_date date, k string, v long"
