@@ -87,6 +87,16 @@ def mobile_mau_confidence_intervals(spark: SparkSession, data_dir: str) -> DataF
     return plan.bucket_intervals(mobile_jobs.mobile_mau_by_dimensions(spark, data_dir))
 
 
+def desktop_mau_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Desktop mau per day with a 95% interval from the spread of the 20 id buckets."""
+    return plan.bucket_intervals(desktop_jobs.desktop_mau_by_dimensions(spark, data_dir), by=("submission_date",))
+
+
+def account_mau_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account mau per day with a 95% interval from the spread of the 20 id buckets."""
+    return plan.bucket_intervals(account_jobs.account_mau_by_dimensions(spark, data_dir), by=("submission_date",))
+
+
 def mobile_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of per-client daily durations, each day."""
     return plan.duration_quantiles(mobile_jobs.mobile_clients_daily(spark, data_dir))

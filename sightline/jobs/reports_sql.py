@@ -75,10 +75,14 @@ per_bucket AS (
   FROM (SELECT DISTINCT submission_date, product FROM cells) k
   CROSS JOIN range(20) b(id_bucket)
   LEFT JOIN cells c USING (submission_date, product, id_bucket)
-  GROUP BY 1, 2, 3)
-SELECT submission_date, product, CAST(sum(m) AS BIGINT) AS mau, stddev_samp(m) AS bucket_sd,
-  sum(m) - 1.96 * sqrt(20) * stddev_samp(m) AS mau_low, sum(m) + 1.96 * sqrt(20) * stddev_samp(m) AS mau_high
-FROM per_bucket GROUP BY 1, 2"""
+  GROUP BY 1, 2, 3),
+sd AS (
+  SELECT submission_date, product, CAST(sum(m) AS BIGINT) AS mau,
+    sqrt(greatest((CAST(sum(m * m) AS DOUBLE) - CAST(sum(m) * sum(m) AS DOUBLE) / 20.0) / 19.0, 0.0)) AS bucket_sd
+  FROM per_bucket GROUP BY 1, 2)
+SELECT submission_date, product, mau, bucket_sd,
+  mau - (1.96 * sqrt(20.0)) * bucket_sd AS mau_low, mau + (1.96 * sqrt(20.0)) * bucket_sd AS mau_high
+FROM sd"""
 
 # Per day and cleaning rule, pings or values the daily rollup leaves out.
 PING_REJECTS_SQL = f"""WITH raw AS (
@@ -133,3 +137,28 @@ t AS (
 SELECT family, submission_date, country,
   CAST(sum(mau) AS BIGINT) AS mau, CAST(sum(wau) AS BIGINT) AS wau, CAST(sum(dau) AS BIGINT) AS dau
 FROM t GROUP BY 1, 2, 3"""
+
+
+def _day_intervals(cells_sql: str, final: str) -> str:
+    return f"""WITH c AS ({cells_sql.replace(final, "").rstrip()}
+  SELECT submission_date, id_bucket, mau FROM {final.split()[-1]}),
+per_bucket AS (
+  SELECT k.submission_date, b.id_bucket, coalesce(sum(c.mau), 0) AS m
+  FROM (SELECT DISTINCT submission_date FROM c) k
+  CROSS JOIN range(20) b(id_bucket)
+  LEFT JOIN c USING (submission_date, id_bucket)
+  GROUP BY 1, 2),
+sd AS (
+  SELECT submission_date, CAST(sum(m) AS BIGINT) AS mau,
+    sqrt(greatest((CAST(sum(m * m) AS DOUBLE) - CAST(sum(m) * sum(m) AS DOUBLE) / 20.0) / 19.0, 0.0)) AS bucket_sd
+  FROM per_bucket GROUP BY 1)
+SELECT submission_date, mau, bucket_sd,
+  mau - (1.96 * sqrt(20.0)) * bucket_sd AS mau_low, mau + (1.96 * sqrt(20.0)) * bucket_sd AS mau_high
+FROM sd"""
+
+
+# Desktop mau per day with a 95% interval from the 20 id buckets.
+DESKTOP_CONFIDENCE_INTERVALS_SQL = _day_intervals(desktop_sql.MAU_BY_DIMENSIONS_SQL, "SELECT * FROM cells")
+
+# Account mau per day with a 95% interval from the 20 id buckets.
+ACCOUNT_CONFIDENCE_INTERVALS_SQL = _day_intervals(accounts_sql.MAU_BY_DIMENSIONS_SQL, "SELECT * FROM recoded")

@@ -157,22 +157,24 @@ def stickiness(family: str, totals: DataFrame, product: Column) -> DataFrame:
     )
 
 
-def bucket_intervals(cells: DataFrame, buckets: int = ID_BUCKETS, z: float = 1.96) -> DataFrame:
-    """mau per day and product with an interval from the spread of the id buckets.
+def bucket_intervals(
+    cells: DataFrame, buckets: int = ID_BUCKETS, z: float = 1.96, by: tuple = ("submission_date", "product")
+) -> DataFrame:
+    """mau per day (and product) with an interval from the spread of the id buckets.
 
     Buckets without cells count as 0: the sample variance is taken from the sum and
     sum of squares over ``buckets`` values, so empty buckets need no rows.
     """
-    per_bucket = cells.groupBy("submission_date", "product", "id_bucket").agg(F.sum("mau").alias("m"))
+    per_bucket = cells.groupBy(*by, "id_bucket").agg(F.sum("mau").alias("m"))
     n = float(buckets)
-    totals = per_bucket.groupBy("submission_date", "product").agg(
+    totals = per_bucket.groupBy(*by).agg(
         F.sum("m").cast("long").alias("mau"), F.sum(F.col("m") * F.col("m")).cast("double").alias("_sq")
     )
     variance = (F.col("_sq") - F.col("mau") * F.col("mau") / n) / (n - 1)
     sd = F.sqrt(F.greatest(variance, F.lit(0.0)))
     half = F.lit(z * math.sqrt(n)) * F.col("bucket_sd")
     return totals.withColumn("bucket_sd", sd).select(
-        "submission_date", "product", "mau", "bucket_sd", (F.col("mau") - half).alias("mau_low"), (F.col("mau") + half).alias("mau_high")
+        *by, "mau", "bucket_sd", (F.col("mau") - half).alias("mau_low"), (F.col("mau") + half).alias("mau_high")
     )
 
 

@@ -44,6 +44,8 @@ CASES = [
     (reports.client_modal_country, reports_sql.CLIENT_MODAL_COUNTRY_SQL),
     (reports.entity_id_buckets, reports_sql.ENTITY_ID_BUCKETS_SQL),
     (reports.mobile_mau_confidence_intervals, reports_sql.CONFIDENCE_INTERVALS_SQL),
+    (reports.desktop_mau_confidence_intervals, reports_sql.DESKTOP_CONFIDENCE_INTERVALS_SQL),
+    (reports.account_mau_confidence_intervals, reports_sql.ACCOUNT_CONFIDENCE_INTERVALS_SQL),
     (reports.all_products_mau_by_country, reports_sql.ALL_PRODUCTS_MAU_BY_COUNTRY_SQL),
     (reports.product_stickiness, reports_sql.PRODUCT_STICKINESS_SQL),
 ]
