@@ -41,3 +41,26 @@ def test_desktop_backfill_reads_only_the_window(spark, tiny):
     plan = plan_of(df)
     assert "GreaterThanOrEqual(submission_date_s3,2019-01-05)" in plan
     assert "LessThanOrEqual(submission_date_s3,2019-02-03)" in plan
+
+
+def exchanges(df) -> int:
+    return plan_of(df).split("\n\n")[0].count("Exchange")
+
+
+def test_daily_rollup_shuffles_three_times(spark, tiny):
+    # dedup of copies, counted (column, value) entries, fold clustered on the client
+    assert exchanges(mobile.mobile_clients_daily(spark, tiny)) == 3
+
+
+def test_state_reuses_the_rollup_partitioning(spark, tiny):
+    # the per-client state window needs no shuffle of its own after the rollup
+    assert exchanges(mobile.mobile_last_seen_backfill(spark, tiny)) == 3
+    assert exchanges(accounts.account_last_seen_backfill(spark, tiny)) == 2
+
+
+def test_cells_do_not_expand_entities(spark, tiny):
+    text = plan_of(mobile.mobile_mau_by_product(spark, tiny))
+    tree = text.split("\n\n")[0]
+    # the span expansion (Generate) sits above a partial count, not directly on client rows
+    below_generate = tree.split("Generate")[1]
+    assert "HashAggregate" in below_generate.split("Window")[0]
