@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.constants import MOBILE_FIRST_REPORTED_DAY, MOBILE_SEED_DAY, WINDOW_DAYS
+from sightline.constants import CANARY_CLIENT_ID, MOBILE_FIRST_REPORTED_DAY, MOBILE_SEED_DAY, WINDOW_DAYS
 from sightline.jobs.common import span_of
 from sightline.plans import mobile as plan
 from sightline.sources.tables import read_raw
@@ -76,15 +76,24 @@ def mobile_mau_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobile_active_clients_on_day(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Exact mau / wau / dau of all mobile clients on one run date, straight from the pings.
 
-    Only the 28 days of pings that can matter are read; the count needs each client's
-    newest day only, so no state is built.
+    Only the 28 days of pings that can matter are read. The count needs each client's
+    newest day only, and deduplicating resent pings never removes a (client, day), so
+    the clients' newest days come from one partial aggregate over the pings: no rollup,
+    no state, one small shuffle.
     """
     p = pings(spark, data_dir)
     if run_date is None:
         _, run_date = span_of(p, "submission_date_s3", None, None)
     low = run_date - dt.timedelta(days=WINDOW_DAYS - 1)
-    daily = plan.clients_daily(p, low, run_date)
-    latest = daily.groupBy("client_id").agg(F.max("submission_date").alias("last_day"))
+    counted = p.where(
+        (F.col("submission_date_s3") >= F.lit(low))
+        & (F.col("submission_date_s3") <= F.lit(run_date))
+        & F.col("client_id").isNotNull()
+        & (F.lower(F.col("client_id")) != F.lit(CANARY_CLIENT_ID))
+    )
+    latest = counted.groupBy(F.lower("client_id").alias("client_id")).agg(
+        F.max("submission_date_s3").alias("last_day")
+    )
     age = F.datediff(F.lit(run_date), F.col("last_day"))
     return latest.agg(
         F.count_if(age < 28).cast("long").alias("mau"),
