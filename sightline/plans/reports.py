@@ -23,7 +23,7 @@ from sightline.constants import (
 from sightline.functions.arrays import key_value_get
 from sightline.functions.ids import id_bucket
 from sightline.operators.counts import windowed_distinct_estimates
-from sightline.operators.mode import modal_values
+from sightline.operators.mode import rollup_with_modes
 from sightline.plans import mobile as mobile_plan
 
 
@@ -114,16 +114,17 @@ def ping_rejects(pings: DataFrame, canary: str = CANARY_CLIENT_ID) -> DataFrame:
 
 
 def modal_country_per_client(daily: DataFrame) -> DataFrame:
-    """Each client's most frequent daily country (ties to the latest occurrence) and day count."""
-    days = daily.groupBy("client_id").agg(F.count(F.lit(1)).alias("days"))
-    modes = modal_values(
+    """Each client's most frequent daily country (ties to the latest occurrence) and day count,
+    in one pass over the daily rows."""
+    rolled = rollup_with_modes(
         daily.select("client_id", "country", F.unix_date("submission_date").alias("_d")),
         ["client_id"],
         ["country"],
         "_d",
         tie="latest",
+        sums={"days": F.lit(1)},
     )
-    return days.join(modes, "client_id", "left").select("client_id", "country", "days")
+    return rolled.select("client_id", "country", "days")
 
 
 def entity_buckets(ids_by_family: dict[str, DataFrame], buckets: int = ID_BUCKETS) -> DataFrame:
