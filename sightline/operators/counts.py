@@ -72,6 +72,7 @@ def windowed_distinct_estimates(
     span_col: str | None = None,
     lg_k: int = 14,
     out_day: str = "submission_date",
+    variants: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Approximate distinct ids per output day and group over trailing windows.
 
@@ -80,14 +81,21 @@ def windowed_distinct_estimates(
     it covers and unioned per window. ``span_col`` (0 .. max window - 1) limits how many
     days after its own a row counts, which expresses "the entity's newest row decides
     its group"; by default a row counts for the whole window. lg_k=14 gives a relative
-    standard error near 0.8%.
+    standard error near 0.8%. ``variants`` (prefix -> condition on the row) adds
+    ``{prefix}{window}`` estimates over the rows meeting the condition, from sketches
+    built in the same pass.
     """
+    variants = {"": None, **dict(variants or {})}
     longest = max(windows.values())
     low = start - dt.timedelta(days=longest - 1)
     r = rows.where((F.col(day_col) >= F.lit(low)) & (F.col(day_col) <= F.lit(end)))
     span = F.lit(longest - 1) if span_col is None else F.least(F.col(span_col), F.lit(longest - 1))
+    sketch_cols = {prefix: f"_sk{i}" for i, prefix in enumerate(variants)}
     sketches = r.groupBy(F.col(day_col).alias("_day"), span.alias("_span"), *group_cols).agg(
-        F.hll_sketch_agg(F.col(id_col), lg_k).alias("_sk")
+        *[
+            F.hll_sketch_agg(F.col(id_col) if cond is None else F.when(cond, F.col(id_col)), lg_k).alias(sketch_cols[p])
+            for p, cond in variants.items()
+        ]
     )
     shifted = (
         sketches.withColumn("_off", F.explode(F.sequence(F.lit(0), F.col("_span"))))
@@ -96,8 +104,9 @@ def windowed_distinct_estimates(
     )
     estimates = [
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_off") < n, F.col("_sk")), True)), F.lit(0)
-        ).cast("long").alias(name)
+            F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_off") < n, F.col(col)), True)), F.lit(0)
+        ).cast("long").alias(f"{prefix}{name}")
+        for prefix, col in sketch_cols.items()
         for name, n in windows.items()
     ]
     return shifted.groupBy(out_day, *group_cols).agg(*estimates)

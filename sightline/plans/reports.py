@@ -208,25 +208,16 @@ def newest_row_span(daily: DataFrame, id_col: str, day_col: str, window: int = W
 
 
 def desktop_mau_approx(daily: DataFrame, start: dt.date, end: dt.date, threshold: int = 5) -> DataFrame:
-    """Approximate desktop mau / wau / dau and engaged variants per day, from sketches."""
+    """Approximate desktop mau / wau / dau and engaged variants per day, from sketches built
+    in one pass over the daily rows."""
     rows = daily.select("client_id", "submission_date_s3", "scalar_parent_browser_engagement_total_uri_count_sum")
     rows = rows.where(F.col("client_id").isNotNull())
-    plain = windowed_distinct_estimates(rows, "client_id", "submission_date_s3", start, end)
-    engaged = windowed_distinct_estimates(
-        rows.where(F.col("scalar_parent_browser_engagement_total_uri_count_sum") >= threshold),
-        "client_id",
-        "submission_date_s3",
-        start,
-        end,
-        windows={"visited_5_uri_mau": 28, "visited_5_uri_wau": 7, "visited_5_uri_dau": 1},
+    engaged = F.col("scalar_parent_browser_engagement_total_uri_count_sum") >= threshold
+    out = windowed_distinct_estimates(
+        rows, "client_id", "submission_date_s3", start, end, variants={"visited_5_uri_": engaged}
     )
-    out = plain.join(engaged, "submission_date", "left")
     return out.select(
-        "submission_date",
-        "mau",
-        "wau",
-        "dau",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("visited_5_uri_mau", "visited_5_uri_wau", "visited_5_uri_dau")],
+        "submission_date", "mau", "wau", "dau", "visited_5_uri_mau", "visited_5_uri_wau", "visited_5_uri_dau"
     )
 
 
