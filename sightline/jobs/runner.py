@@ -56,3 +56,42 @@ def run_days(
         stored.add(day)
         computed.append(day)
     return computed
+
+
+def run_chunks(
+    spark: SparkSession,
+    state_root: str,
+    state_ddl: str,
+    start: dt.date,
+    end: dt.date,
+    chunk_days: int,
+    continue_from: Callable[[DataFrame, dt.date, dt.date], DataFrame],
+    first: Callable[[dt.date, dt.date], DataFrame] | None = None,
+    day_col: str = "submission_date",
+) -> list[tuple[dt.date, dt.date]]:
+    """Store the state of ``[start, end]`` in consecutive chunks of ``chunk_days``.
+
+    Each chunk after the first reads only the stored state of the day before it (and,
+    inside ``continue_from``, the daily rows of its own days), computes all its days in
+    one pass and stores them before the next chunk starts. ``first`` computes the first
+    chunk from scratch; without it the state of ``start - 1`` must be stored. Rerunning
+    a chunk rewrites its days with the same rows.
+    """
+    from sightline.sources.tables import write_days
+
+    chunks = []
+    chunk_start = start
+    while chunk_start <= end:
+        chunk_end = min(chunk_start + dt.timedelta(days=chunk_days - 1), end)
+        if first is not None and chunk_start == start:
+            state = first(chunk_start, chunk_end)
+        else:
+            prev_day = chunk_start - dt.timedelta(days=1)
+            if prev_day not in stored_days(spark, state_root, day_col):
+                raise MissingStateError(f"state of {prev_day} is not stored below {state_root}")
+            prev = read_days(spark, state_root, state_ddl, day_col, prev_day, prev_day)
+            state = continue_from(prev, chunk_start, chunk_end)
+        write_days(state, state_root, day_col, days_between(chunk_start, chunk_end))
+        chunks.append((chunk_start, chunk_end))
+        chunk_start = chunk_end + dt.timedelta(days=1)
+    return chunks

@@ -19,7 +19,7 @@ from sightline.functions.ids import utc_day
 from sightline.jobs import accounts as account_jobs
 from sightline.jobs.common import day_before, run_folder, span_of
 from sightline.jobs.loads import load_account_logs, load_desktop, load_mobile, stored_logs_as_events
-from sightline.jobs.runner import run_days
+from sightline.jobs.runner import run_chunks, run_days
 from sightline.operators.events import stored_plus_live
 from sightline.plans import accounts as accounts_plan
 from sightline.plans import desktop as desktop_plan
@@ -73,6 +73,26 @@ def desktop_last_seen_incremental(
     return read_days(spark, root, schemas.DESKTOP_LAST_SEEN, DAY, start, end)
 
 
+def desktop_last_seen_chunked_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    chunk_days: int = 7,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Desktop state in consecutive chunks, each continued from the stored state before it."""
+    daily = read_raw(spark, data_dir, "desktop_clients_daily")
+    start, end = span_of(daily, desktop_plan.DAY, start, end)
+    root = run_folder(spark, "desktop_last_seen_chunked_backfill", out_dir) + "/desktop_last_seen"
+    run_chunks(
+        spark, root, schemas.DESKTOP_LAST_SEEN, start, end, chunk_days,
+        continue_from=lambda prev, a, b: desktop_plan.last_seen_continue(daily, prev, a, b),
+        first=lambda a, b: desktop_plan.last_seen_backfill(daily, a, b),
+    )
+    return read_days(spark, root, schemas.DESKTOP_LAST_SEEN, DAY, start, end)
+
+
 def store_desktop_state(daily: DataFrame, root: str, start: dt.date, end: dt.date) -> None:
     """Compute and store the desktop state of ``[start, end]`` in one pass."""
     write_days(desktop_plan.last_seen_backfill(daily, start, end), root, DAY, days_between(start, end))
@@ -342,6 +362,29 @@ def account_last_seen_incremental(
     return read_days(spark, root, schemas.ACCOUNT_LAST_SEEN, DAY, start, end)
 
 
+def account_last_seen_chunked_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    chunk_days: int = 7,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Live account state in consecutive chunks from the stored empty seed of ``start - 1``,
+    each chunk continued from the stored state before it."""
+    daily = account_jobs.account_users_daily(spark, data_dir)
+    start, end = span_of(daily, DAY, start, end)
+    root = run_folder(spark, "account_last_seen_chunked_backfill", out_dir) + "/account_last_seen"
+    seed_day = day_before(start)
+    if seed_day not in stored_days(spark, root, DAY, committed_only=True):
+        _store_empty_seed(spark, root, seed_day)
+    run_chunks(
+        spark, root, schemas.ACCOUNT_LAST_SEEN, start, end, chunk_days,
+        continue_from=lambda prev, a, b: accounts_plan.last_seen_continue(daily, prev, a, b),
+    )
+    return read_days(spark, root, schemas.ACCOUNT_LAST_SEEN, DAY, start, end)
+
+
 def account_logs_to_totals(
     spark: SparkSession,
     data_dir: str,

@@ -153,6 +153,21 @@ def last_seen_backfill(daily: DataFrame, start: dt.date, end: dt.date, generated
     return state.withColumn("generated_time", _gen(generated_time)).select(*STATE_COLUMNS)
 
 
+def last_seen_continue(
+    daily: DataFrame, prev_state: DataFrame, start: dt.date, end: dt.date, generated_time=None
+) -> DataFrame:
+    """State of ``[start, end]`` continued from the stored state of ``start - 1``; only
+    daily rows from ``start`` on are read."""
+    rows = daily.drop("generated_time").withColumnRenamed("submission_date", "date_last_seen")
+    carried = prev_state.drop("submission_date", "generated_time").withColumn(
+        "seen_in_tier1_country", F.lit(None).cast("boolean")
+    )
+    state = backfill_last_seen(
+        rows, "user_id", "date_last_seen", start, end, criteria=_tier1_criterion(), carried=carried
+    )
+    return state.withColumn("generated_time", _gen(generated_time)).select(*STATE_COLUMNS)
+
+
 def last_seen_step(daily: DataFrame, prev_state: DataFrame, run_date: dt.date, generated_time=None) -> DataFrame:
     """State of ``run_date`` from that day's users daily and the state of the day before.
     The daily tier-1 flag feeds the tier-1 date and is not kept."""

@@ -60,6 +60,8 @@ STORING_CASES = [
     (stateful.desktop_last_seen_step, desktop_sql.LAST_SEEN_STEP_SQL),
     (stateful.mobile_last_seen_step, mobile_sql.LAST_SEEN_STEP_SQL),
     (stateful.mobile_last_seen_chunked_backfill, mobile_sql.LAST_SEEN_SQL),
+    (stateful.desktop_last_seen_chunked_backfill, desktop_sql.LAST_SEEN_SQL),
+    (stateful.account_last_seen_chunked_backfill, accounts_sql.LAST_SEEN_SQL),
     (stateful.desktop_daily_to_totals, desktop_sql.DAILY_TO_TOTALS_SQL),
     (stateful.mobile_pings_to_product_totals, mobile_sql.MAU_BY_PRODUCT_SQL),
     (stateful.account_logs_to_totals, accounts_sql.MAU_TOTAL_SQL),
