@@ -90,11 +90,23 @@ def write_days(df: DataFrame, root: str, day_col: str, days: Iterable[dt.date])
         .parquet(root)
     )
     written = set(seen.get.get("days") or [])
-    empty = df.sparkSession.createDataFrame([], df.drop(day_col).schema)
+    spark = df.sparkSession
+    _mark_committed(spark, [f"{root.rstrip('/')}/{day_col}={day.isoformat()}" for day in sorted(written)])
+    empty = spark.createDataFrame([], df.drop(day_col).schema)
     for day in sorted(wanted - written):
         empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day_col}={day.isoformat()}")
 
 
+def _mark_committed(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Leave a ``_SUCCESS`` marker in partition folders whose write has committed, as a
+    single-day write does, so day-by-day jobs can continue from days written in bulk."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        marker.getFileSystem(conf).create(marker, True).close()
+
+
 def read_days(
     spark: SparkSession,
     root: str,

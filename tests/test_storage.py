@@ -95,3 +95,15 @@ def test_whole_job_rerun_leaves_tables_unchanged(spark, tiny, scratch):
     second = rows_of(stateful.desktop_daily_to_totals(spark, tiny, out_dir=scratch))
     state_after = rows_of(read_days(spark, f"{scratch}/desktop_last_seen", schemas.DESKTOP_LAST_SEEN, "submission_date"))
     assert first.equals(second) and state_before.equals(state_after)
+
+
+def test_day_by_day_continues_after_a_bulk_backfill(spark, tiny, scratch):
+    from sightline.jobs import accounts
+
+    mid, end = dt.date(2019, 3, 10), dt.date(2019, 3, 16)
+    root = f"{scratch}/account_last_seen"
+    write_days(accounts.account_last_seen_backfill(spark, tiny, end=mid), root, "submission_date", [mid])
+    assert mid in stored_days(spark, root, "submission_date", committed_only=True)
+    cont = stateful.account_last_seen_incremental(spark, tiny, start=mid + dt.timedelta(days=1), end=end, out_dir=scratch)
+    full = accounts.account_last_seen_backfill(spark, tiny, end=end).where(F.col("submission_date") > F.lit(mid))
+    assert rows_of(cont).equals(rows_of(full))
