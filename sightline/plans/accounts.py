@@ -96,17 +96,25 @@ def users_daily(
         e = e.where(F.col("submission_date") >= F.lit(start))
     if end is not None:
         e = e.where(F.col("submission_date") <= F.lit(end))
-    per_country = e.groupBy("submission_date", "user_id", "country").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_first")
+    per_country = e.groupBy(F.col("submission_date").alias("day"), "user_id", "country").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_ord").alias("first_ord")
     )
     # Shuffle the (small) per-country counts on the account only: the per-day fold and a
     # later per-account state window then need no further shuffle.
-    per_country = per_country.repartition("user_id")
+    return fold_country_counts(per_country.repartition("user_id"), tier1_names, generated_time)
+
+
+def fold_country_counts(
+    counts: DataFrame, tier1_names: tuple = tuple(TIER1_COUNTRY_NAMES), generated_time: Column | None = None
+) -> DataFrame:
+    """Users daily from event counts per (day, user_id, country) with the first event's
+    order (``n``, ``first_ord``): the modal non-NULL country (ties to the earliest first
+    event, then the smaller name) and the never-NULL tier-1 flag."""
     rank = F.when(
         F.col("country").isNotNull(),
-        F.struct((-F.col("_n")).alias("n"), F.col("_first").alias("t"), F.col("country").alias("v")),
+        F.struct((-F.col("n")).alias("n"), F.col("first_ord").alias("t"), F.col("country").alias("v")),
     )
-    daily = per_country.groupBy("submission_date", "user_id").agg(
+    daily = counts.groupBy(F.col("day").alias("submission_date"), "user_id").agg(
         F.min_by("country", rank).alias("country"),
         any_match(F.col("country").isin(list(tier1_names))).alias("seen_in_tier1_country"),
     )

@@ -152,26 +152,43 @@ def mobile_stream_clients_daily(
     return newest_version(stored, ["submission_date", "client_id"]).select(*schemas.column_names(schemas.MOBILE_CLIENTS_DAILY))
 
 
+COUNTS = "day date, user_id string, country string, n bigint, first_ord bigint"
+
+
 def account_events_stream_users_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, paths: dict | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The account daily rollup kept current from the three log streams; late entries
-    update their own day. Same store-then-recompute-touched-pairs scheme as the mobile
-    rollup, so restarts neither lose nor double-count entries."""
+    update their own day.
+
+    Events per (UTC day, account, country) are counted by a native stateful aggregate
+    (running count and first time), watermarked so a day's state is dropped once no
+    entry for it can still arrive. Each micro-batch receives the counts it changed,
+    stores them as new versions, and refolds only the touched (day, account) pairs
+    from the stored counts of their days, which are far smaller than the events.
+    Restarts resume from the checkpoint, so nothing is lost or counted twice.
+    """
     folder = run_folder(spark, "account_events_stream_users_daily", out_dir)
-    events_root, daily_root = f"{folder}/events", f"{folder}/users_daily"
+    counts_root, daily_root = f"{folder}/counts", f"{folder}/users_daily"
+    active = accounts_plan.active_events(_log_streams(spark, data_dir, paths, max_files_per_trigger))
+    counted = (
+        active.withWatermark("submission_timestamp", LATENESS)
+        .groupBy(F.window("submission_timestamp", "1 day").alias("w"), "user_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("submission_timestamp")).alias("first_ord"))
+        .select(utc_day(F.col("w.start")).alias("day"), "user_id", "country", "n", "first_ord")
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        write_batch_by_day(df, events_root, batch_id, "day")
-        touched = accounts_plan.active_events(df).select("day", "user_id").distinct()
-        stored = read_batch_days(spark, events_root, FLAT_EVENTS, "day", days_in(df, "day"))
+        write_batch_by_day(df, counts_root, batch_id, "day")
+        touched = df.select("day", "user_id").distinct()
+        stored = read_batch_days(spark, counts_root, COUNTS, "day", days_in(df, "day"))
         if stored is not None:
-            stored = stored.drop("batch_id").join(touched, ["day", "user_id"], "left_semi")
-            write_batch_by_day(accounts_plan.live_users_daily(stored), daily_root, batch_id, "submission_date")
+            current = newest_version(stored.join(touched, ["day", "user_id"], "left_semi"), ["day", "user_id", "country"])
+            write_batch_by_day(accounts_plan.fold_country_counts(current), daily_root, batch_id, "submission_date")
         df.unpersist()
 
-    run_until_caught_up(_log_streams(spark, data_dir, paths, max_files_per_trigger), f"{folder}/checkpoint", batch)
+    run_until_caught_up(counted, f"{folder}/checkpoint", batch, output_mode="update")
     stored = read_batches(spark, daily_root, schemas.ACCOUNT_USERS_DAILY)
     if stored is None:
         return spark.createDataFrame([], schemas.ACCOUNT_USERS_DAILY)
