@@ -207,27 +207,26 @@ def mobile_last_seen_chunked_backfill(
 ) -> DataFrame:
     """Mobile state in consecutive chunks of ``chunk_days``: the first chunk starts from the
     seed, each later one from the stored state of the day before it and only its own
-    daily rows. Each chunk is stored before the next starts."""
+    daily rows. Each chunk is stored before the next starts; a range that does not
+    start on the seed day needs the state of the day before it to be stored."""
     pings = read_raw(spark, data_dir, "mobile_core_pings")
     start, end = _mobile_range(pings, start or seed_day, end)
     root = run_folder(spark, "mobile_last_seen_chunked_backfill", out_dir) + "/mobile_last_seen"
-    chunk_start = start
-    while chunk_start <= end:
-        chunk_end = min(chunk_start + dt.timedelta(days=chunk_days - 1), end)
-        if chunk_start == seed_day:
-            seed = mobile_plan.last_seen_seed(mobile_plan.clients_daily(pings, seed_day, seed_day), seed_day)
-            write_day(seed, root, DAY, seed_day)
-            rest_start = seed_day + dt.timedelta(days=1)
-            prev = read_days(spark, root, schemas.MOBILE_LAST_SEEN, DAY, seed_day, seed_day)
-        else:
-            rest_start = chunk_start
-            prev_day = day_before(chunk_start)
-            prev = read_days(spark, root, schemas.MOBILE_LAST_SEEN, DAY, prev_day, prev_day)
-        if rest_start <= chunk_end:
-            daily = mobile_plan.clients_daily(pings, rest_start, chunk_end)
-            state = mobile_plan.last_seen_continue(daily, prev, rest_start, chunk_end)
-            write_days(state, root, DAY, days_between(rest_start, chunk_end))
-        chunk_start = chunk_end + dt.timedelta(days=1)
+
+    def continue_from(prev: DataFrame, a: dt.date, b: dt.date) -> DataFrame:
+        return mobile_plan.last_seen_continue(mobile_plan.clients_daily(pings, a, b), prev, a, b)
+
+    def from_seed(a: dt.date, b: dt.date) -> DataFrame:
+        seed = mobile_plan.last_seen_seed(mobile_plan.clients_daily(pings, a, a), a)
+        if b == a:
+            return seed
+        return seed.unionByName(continue_from(seed, a + dt.timedelta(days=1), b))
+
+    run_chunks(
+        spark, root, schemas.MOBILE_LAST_SEEN, start, end, chunk_days,
+        continue_from=continue_from,
+        first=from_seed if start == seed_day else None,
+    )
     return read_days(spark, root, schemas.MOBILE_LAST_SEEN, DAY, start, end)
 
 

@@ -77,36 +77,43 @@ def rollup_with_modes(
     sums, mins = dict(sums or {}), dict(mins or {})
     types = {f.name: f.dataType for f in df.schema.fields}
     measure_names = [*sums, *mins]
-    measure_fields = [F.lit(None).cast("long").alias(f"_m{i}") for i in range(len(measure_names))]
-
-    def entry(col_id: int, value, measures) -> "F.Column":
-        return F.struct(F.lit(col_id).alias("_col"), value.alias("_val"), *measures)
-
-    measure_values = [F.coalesce(expr, F.lit(0)).cast("long") for expr in sums.values()]
-    measure_values += [expr.cast("long") for expr in mins.values()]
-    entries = F.array(
-        entry(-1, F.lit(None).cast("string"), [v.alias(f"_m{i}") for i, v in enumerate(measure_values)]),
-        *[entry(i, F.col(c).cast("string"), measure_fields) for i, c in enumerate(mode_cols)],
+    n_measures = len(measure_names)
+    # The wide expressions below are written as SQL text so that building the plan costs
+    # one call per expression rather than one per column reference.
+    measure_inputs = df.select(
+        *keys,
+        F.col(order).cast("long").alias("_ord"),
+        *mode_cols,
+        *[F.coalesce(expr, F.lit(0)).cast("long").alias(f"_in{i}") for i, expr in enumerate(sums.values())],
+        *[expr.cast("long").alias(f"_in{len(sums) + i}") for i, expr in enumerate(mins.values())],
     )
-    long_form = df.select(*keys, F.col(order).cast("long").alias("_ord"), F.inline(entries)).where(
-        (F.col("_col") < 0) | F.col("_val").isNotNull()
+    measure_entry = "named_struct('_col', -1, '_val', CAST(NULL AS STRING)" + "".join(
+        f", '_m{i}', _in{i}" for i in range(n_measures)
+    ) + ")"
+    mode_entries = [
+        "named_struct('_col', {i}, '_val', CAST(`{c}` AS STRING){nulls})".format(
+            i=i, c=c, nulls="".join(f", '_m{j}', CAST(NULL AS BIGINT)" for j in range(n_measures))
+        )
+        for i, c in enumerate(mode_cols)
+    ]
+    entries = F.expr("array(" + ", ".join([measure_entry, *mode_entries]) + ")")
+    long_form = measure_inputs.select(*keys, "_ord", F.inline(entries)).where(
+        "_col < 0 OR _val IS NOT NULL"
     )
     n_sums = len(sums)
     counted = long_form.groupBy(*keys, "_col", "_val").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_ord").alias("_first"),
         F.max("_ord").alias("_last"),
-        *[(F.sum if i < n_sums else F.min)(f"_m{i}").alias(f"_m{i}") for i in range(len(measure_names))],
+        *[F.expr(f"{'sum' if i < n_sums else 'min'}(_m{i})").alias(f"_m{i}") for i in range(n_measures)],
     )
     if cluster_by:
         counted = counted.repartition(*cluster_by)
-    when_pos = F.col("_first") if tie == "earliest" else -F.col("_last")
-    rank = F.struct((-F.col("_n")).alias("n"), when_pos.alias("t"), F.col("_val").alias("v"))
-    folded = [
-        F.max(F.when(F.col("_col") == -1, F.col(f"_m{i}"))).alias(name) for i, name in enumerate(measure_names)
-    ]
+    when_pos = "_first" if tie == "earliest" else "-_last"
+    rank = f"named_struct('n', -_n, 't', {when_pos}, 'v', _val)"
+    folded = [F.expr(f"max(CASE WHEN _col = -1 THEN _m{i} END)").alias(name) for i, name in enumerate(measure_names)]
     picks = [
-        F.min_by(F.col("_val"), F.when(F.col("_col") == i, rank)).cast(types[c]).alias(c)
+        F.expr(f"CAST(min_by(_val, CASE WHEN _col = {i} THEN {rank} END) AS {types[c].simpleString()})").alias(c)
         for i, c in enumerate(mode_cols)
     ]
     return counted.groupBy(*keys).agg(*folded, *picks)

@@ -107,3 +107,8 @@ def test_day_by_day_continues_after_a_bulk_backfill(spark, tiny, scratch):
     cont = stateful.account_last_seen_incremental(spark, tiny, start=mid + dt.timedelta(days=1), end=end, out_dir=scratch)
     full = accounts.account_last_seen_backfill(spark, tiny, end=end).where(F.col("submission_date") > F.lit(mid))
     assert rows_of(cont).equals(rows_of(full))
+
+
+def test_chunked_backfill_needs_the_state_before_it(spark, tiny, scratch):
+    with pytest.raises(MissingStateError):
+        stateful.mobile_last_seen_chunked_backfill(spark, tiny, start=dt.date(2017, 1, 10), out_dir=scratch)
