@@ -163,6 +163,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` without any benchmark window, unchanged."""
+    hit = benchmark_overlap(docs, benchmark, window).where("n_hit > 0").select("text_hash").distinct()
+    rows = docs.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("_row"))
+    return rows.join(hit, "text_hash", "left_anti").select("_row.*")
+
+
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items it holds."""
     found = benchmark_overlap(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -88,7 +88,7 @@ def leaf_budgets(
 
 def mix_sources(
     docs: DataFrame,
-    share: float = 0.5,
+    share: float = 1.0,
     epochs: int = 4,
     seed: int = 17,
     domains: Mapping[str, str] = DOMAINS,
@@ -102,15 +102,15 @@ def mix_sources(
     range in which the prefix ends, and only that one is sorted, so no task holds a whole source.
 
     Null languages and sources are leaves named "". Rows without text have no tokens and are taken
-    with the rows around them. Repeated rows are ordered one after the other. All columns are kept,
-    whatever their names; an empty table gives an empty mix.
+    with the rows around them. Repeated rows are taken together. All columns are kept, but for earlier
+    ``_tokens`` and ``_copies``; an empty table gives an empty mix.
     """
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
     own = F.struct(
         source_domain(domains).alias("domain"), F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce("source", F.lit("")).alias("source"),
     )
-    keyed = docs.select(
+    keyed = docs.drop("_tokens", "_copies").select(
         own.alias("_leaf"), token_count().alias("_tokens"), place.alias("_place"),
         F.pmod(F.shiftright(place, 20), F.lit(STEPS)).cast("int").alias("_step"), F.struct("*").alias("_row"),
     )
@@ -145,6 +145,13 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of the mix with the columns of ``docs``, each as often as it is in the mix."""
+    mixed = mix_sources(docs, **options).where("_copies > 0")
+    copies = mixed.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
+    return copies.select(*[F.col(f"`{name}`") for name in docs.columns])
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document of the mix with the epoch it is taken in."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")

@@ -216,6 +216,16 @@ def _compare(pairs: DataFrame, samples: DataFrame, rows: DataFrame, shingle_word
     return both.mapInArrow(_overlap(shingle_words), "a binary, b binary, both bigint, either bigint")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of every near-duplicate component, with all its columns; repeated rows become one."""
+    found = near_duplicates(docs, shingle_words, percent)
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_hash")
+    kept = found.where("kept").select(key.alias("_key")).distinct()
+    own = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(own.alias("_key"), F.struct("*").alias("_row")).join(kept, "_key", "left_semi")
+    return rows.dropDuplicates(["_key"]).select("_row.*")
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate components of the documents over two-word shingles."""
     found = near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2)

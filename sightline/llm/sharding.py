@@ -104,6 +104,12 @@ def assign_shards(docs: DataFrame, placed: DataFrame, slots: int = SLOTS) -> Dat
     )
 
 
+def with_shards(docs: DataFrame, placed: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``docs`` with the ``shard`` of each row (replacing a column of that name), without a shuffle."""
+    rows = docs.drop("shard").select(virtual_slot(slots).alias("slot"), F.struct("*").alias("_row"))
+    return rows.join(F.broadcast(placed.select("slot", "shard")), "slot").select("_row.*", "shard")
+
+
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:
     """All documents in shards of near-equal bytes, each at its position in the shard."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
