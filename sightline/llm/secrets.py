@@ -86,6 +86,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(stored(spans, "secrets"), "text_hash", "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KNOWN]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(*KNOWN))
-    return rows.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return rows.select("doc_id", *[count(kind) for kind in KNOWN], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
