@@ -87,7 +87,7 @@ def run_chunks(
             state = first(chunk_start, chunk_end)
         else:
             prev_day = chunk_start - dt.timedelta(days=1)
-            if prev_day not in stored_days(spark, state_root, day_col):
+            if prev_day not in stored_days(spark, state_root, day_col, committed_only=True):
                 raise MissingStateError(f"state of {prev_day} is not stored below {state_root}")
             prev = read_days(spark, state_root, state_ddl, day_col, prev_day, prev_day)
             state = continue_from(prev, chunk_start, chunk_end)

@@ -240,8 +240,9 @@ def mobile_pings_to_product_totals(
     start, end = _mobile_range(pings, start, end)
     days = days_between(start, end)
     daily_root, state_root, cells_root = (f"{folder}/{t}" for t in ("mobile_clients_daily", "mobile_last_seen", "mobile_mau_raw"))
-    write_days(mobile_plan.clients_daily(pings, start - dt.timedelta(days=WINDOW_DAYS - 1), end), daily_root, DAY,
-               days_between(start - dt.timedelta(days=WINDOW_DAYS - 1), end))
+    first_ping, _ = span_of(pings, "submission_date_s3", None, None)
+    low = min(start, max(first_ping, start - dt.timedelta(days=WINDOW_DAYS - 1)))
+    write_days(mobile_plan.clients_daily(pings, low, end), daily_root, DAY, days_between(low, end))
     daily = read_days(spark, daily_root, schemas.MOBILE_CLIENTS_DAILY, DAY)
     write_days(mobile_plan.last_seen_backfill(daily, start, end), state_root, DAY, days)
     state = read_days(spark, state_root, schemas.MOBILE_LAST_SEEN, DAY, start, end)
@@ -293,6 +294,23 @@ def account_last_seen_seed(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_days(spark, root, schemas.ACCOUNT_LAST_SEEN, DAY, seed_day, seed_day)
 
 
+def _first_active_day(events: DataFrame) -> dt.date:
+    """The first day of account activity, from the events' timestamps alone."""
+    active = accounts_plan.active_events(events).select(utc_day("submission_timestamp").alias(DAY))
+    return span_of(active, DAY, None, None)[0]
+
+
+def _seed_before(spark: SparkSession, root: str, start: dt.date, first_day: dt.date) -> None:
+    """Store the empty state of ``start - 1`` if no account was active before ``start``.
+
+    A later start has a state that only earlier days can give; the run then fails on the
+    missing state instead of restarting from nothing.
+    """
+    seed_day = day_before(start)
+    if start <= first_day and seed_day not in stored_days(spark, root, DAY, committed_only=True):
+        _store_empty_seed(spark, root, seed_day)
+
+
 def _account_step_job(
     spark: SparkSession, daily: DataFrame, run_date: dt.date, job: str, out_dir: str | None
 ) -> DataFrame:
@@ -346,9 +364,7 @@ def account_last_seen_incremental(
         start, end = start or lo, end or hi
     folder = run_folder(spark, "account_last_seen_incremental", out_dir)
     daily_root, root = f"{folder}/account_users_daily", f"{folder}/account_last_seen"
-    seed_day = day_before(start)
-    if seed_day not in stored_days(spark, root, DAY, committed_only=True):
-        _store_empty_seed(spark, root, seed_day)
+    _seed_before(spark, root, start, _first_active_day(events))
 
     def store_daily(d):
         write_day(accounts_plan.live_users_daily(events, d, d), daily_root, DAY, d)
@@ -374,9 +390,7 @@ def account_last_seen_chunked_backfill(
     daily = account_jobs.account_users_daily(spark, data_dir)
     start, end = span_of(daily, DAY, start, end)
     root = run_folder(spark, "account_last_seen_chunked_backfill", out_dir) + "/account_last_seen"
-    seed_day = day_before(start)
-    if seed_day not in stored_days(spark, root, DAY, committed_only=True):
-        _store_empty_seed(spark, root, seed_day)
+    _seed_before(spark, root, start, _first_active_day(account_jobs.account_all_events(spark, data_dir)))
     run_chunks(
         spark, root, schemas.ACCOUNT_LAST_SEEN, start, end, chunk_days,
         continue_from=lambda prev, a, b: accounts_plan.last_seen_continue(daily, prev, a, b),
@@ -396,15 +410,17 @@ def account_logs_to_totals(
     rollup and state once, store the spliced metric cells, return daily totals."""
     folder = run_folder(spark, "account_logs_to_totals", out_dir)
     events = stored_logs_as_events(load_account_logs(spark, data_dir, folder))
-    live_daily = accounts_plan.live_users_daily(events)
-    start, end = span_of(live_daily, DAY, start, end)
+    active = accounts_plan.active_events(events).select(utc_day("submission_timestamp").alias(DAY))
+    first_day, last_day = span_of(active, DAY, None, None)
+    start, end = start or first_day, end or last_day
     live_days = days_between(start, end)
-    write_days(accounts_plan.live_users_daily(events, start, end), f"{folder}/account_users_daily", DAY, live_days)
+    low = min(start, max(first_day, start - dt.timedelta(days=WINDOW_DAYS - 1)))  # the state looks back so far
+    write_days(accounts_plan.live_users_daily(events, low, end), f"{folder}/account_users_daily", DAY, days_between(low, end))
     daily = read_days(spark, f"{folder}/account_users_daily", schemas.ACCOUNT_USERS_DAILY, DAY)
     write_days(accounts_plan.last_seen_backfill(daily, start, end), f"{folder}/account_last_seen", DAY, live_days)
 
     export_daily_root, export_state_root = f"{folder}/export_users_daily", f"{folder}/export_last_seen"
-    if not stored_days(spark, export_state_root, DAY):
+    if not stored_days(spark, export_state_root, DAY, committed_only=True):
         export_daily = accounts_plan.export_users_daily(read_raw(spark, data_dir, "account_event_export"))
         e_lo, e_hi = span_of(export_daily, DAY, None, None)
         write_days(export_daily, export_daily_root, DAY, days_between(e_lo, e_hi))
@@ -412,7 +428,7 @@ def account_logs_to_totals(
         write_days(accounts_plan.last_seen_backfill(stored_export, e_lo, e_hi), export_state_root, DAY, days_between(e_lo, e_hi))
 
     history = read_days(spark, export_state_root, schemas.ACCOUNT_LAST_SEEN, DAY)
-    live = read_days(spark, f"{folder}/account_last_seen", schemas.ACCOUNT_LAST_SEEN, DAY)
+    live = read_days(spark, f"{folder}/account_last_seen", schemas.ACCOUNT_LAST_SEEN, DAY, start, end)
     spliced = accounts_plan.spliced_state(history, live, cutover)
     cells = accounts_plan.mau_raw(spliced)
     first_cell, last_cell = span_of(spliced, DAY, None, None)

@@ -41,7 +41,8 @@ def shared_folder(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    master = spark.sparkContext.master
+    if warehouse and (master.startswith("local") or "://" in warehouse):
         return warehouse.rstrip("/") + "/sightline-work"
     raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
 

@@ -39,7 +39,6 @@ FLAT_EVENTS = (
     "log string, insertId string, submission_timestamp timestamp, receive_timestamp timestamp, "
     "user_id string, country string, event_type string, day date"
 )
-LATENESS = "4 days"
 
 
 def _log_streams(spark, data_dir, paths, max_files) -> DataFrame:
@@ -159,66 +158,53 @@ def account_events_stream_users_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, paths: dict | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The account daily rollup kept current from the three log streams; late entries
-    update their own day.
+    update their own day, however late they are.
 
-    Events per (UTC day, account, country) are counted by a native stateful aggregate
-    (running count and first time), watermarked so a day's state is dropped once no
-    entry for it can still arrive. Each micro-batch receives the counts it changed,
-    stores them as new versions, and refolds only the touched (day, account) pairs
-    from the stored counts of their days, which are far smaller than the events.
-    Restarts resume from the checkpoint, so nothing is lost or counted twice.
+    Each micro-batch stores its own event counts per (UTC day, account, country) with the
+    first event's time. Counts add up, so the rollup is folded from their sum over the
+    batches. A replayed batch overwrites its folder, so nothing is lost or counted twice,
+    and the three logs may be read at any pace.
     """
     folder = run_folder(spark, "account_events_stream_users_daily", out_dir)
-    counts_root, daily_root = f"{folder}/counts", f"{folder}/users_daily"
+    root = f"{folder}/counts"
     active = accounts_plan.active_events(_log_streams(spark, data_dir, paths, max_files_per_trigger))
-    counted = (
-        active.withWatermark("submission_timestamp", LATENESS)
-        .groupBy(F.window("submission_timestamp", "1 day").alias("w"), "user_id", "country")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("submission_timestamp")).alias("first_ord"))
-        .select(utc_day(F.col("w.start")).alias("day"), "user_id", "country", "n", "first_ord")
-    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch_by_day(df, counts_root, batch_id, "day")
-        touched = df.select("day", "user_id").distinct()
-        stored = read_batch_days(spark, counts_root, COUNTS, "day", days_in(df, "day"))
-        if stored is not None:
-            current = newest_version(stored.join(touched, ["day", "user_id"], "left_semi"), ["day", "user_id", "country"])
-            write_batch_by_day(accounts_plan.fold_country_counts(current), daily_root, batch_id, "submission_date")
-        df.unpersist()
+        counts = df.groupBy("day", "user_id", "country").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("submission_timestamp")).alias("first_ord")
+        )
+        write_batch_by_day(counts, root, batch_id, "day")
 
-    run_until_caught_up(counted, f"{folder}/checkpoint", batch, output_mode="update")
-    stored = read_batches(spark, daily_root, schemas.ACCOUNT_USERS_DAILY)
+    run_until_caught_up(active, f"{folder}/checkpoint", batch)
+    stored = read_batches(spark, root, COUNTS)
     if stored is None:
         return spark.createDataFrame([], schemas.ACCOUNT_USERS_DAILY)
-    return newest_version(stored, ["submission_date", "user_id"]).select(*schemas.column_names(schemas.ACCOUNT_USERS_DAILY))
+    total = stored.groupBy("day", "user_id", "country").agg(F.sum("n").alias("n"), F.min("first_ord").alias("first_ord"))
+    return accounts_plan.fold_country_counts(total).select(*schemas.column_names(schemas.ACCOUNT_USERS_DAILY))
 
 
 def account_stream_live_dau(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, paths: dict | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Distinct active accounts per UTC day, updated as entries stream in.
+    """Distinct active accounts per UTC day, updated as entries stream in; late entries
+    update their own day.
 
-    Native stateful operators: active (day, user) pairs are deduplicated within a
-    watermark on the event time (entries arrive at most three days late; the state of
-    a pair is dropped once no copy can still arrive), then counted per day in update
-    mode. Each batch stores the days it changed; reading takes the newest count per day.
+    Each micro-batch stores its distinct (day, account) pairs; an account counts once per
+    day over all batches.
     """
     folder = run_folder(spark, "account_stream_live_dau", out_dir)
-    root = f"{folder}/dau"
+    root = f"{folder}/active"
     active = accounts_plan.active_events(_log_streams(spark, data_dir, paths, max_files_per_trigger))
-    pairs = (
-        active.withWatermark("submission_timestamp", LATENESS)
-        .select("submission_timestamp", F.col("day").alias("submission_date"), "user_id")
-        .dropDuplicatesWithinWatermark(["submission_date", "user_id"])
-    )
-    counts = pairs.groupBy("submission_date").agg(F.count(F.lit(1)).alias("dau"))
-    run_until_caught_up(counts, f"{folder}/checkpoint", lambda df, b: write_batch(df, root, b), output_mode="update")
-    stored = read_batches(spark, root, "submission_date date, dau bigint")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch_by_day(df.select("day", "user_id").distinct(), root, batch_id, "day")
+
+    run_until_caught_up(active, f"{folder}/checkpoint", batch)
+    stored = read_batches(spark, root, "day date, user_id string")
     if stored is None:
         return spark.createDataFrame([], "submission_date date, dau bigint")
-    return newest_version(stored, ["submission_date"]).select("submission_date", "dau")
+    pairs = stored.select(F.col("day").alias("submission_date"), "user_id").distinct()
+    return pairs.groupBy("submission_date").agg(F.count(F.lit(1)).alias("dau"))
 
 
 def mobile_stream_watermarked_daily(

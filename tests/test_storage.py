@@ -112,3 +112,19 @@ def test_day_by_day_continues_after_a_bulk_backfill(spark, tiny, scratch):
 def test_chunked_backfill_needs_the_state_before_it(spark, tiny, scratch):
     with pytest.raises(MissingStateError):
         stateful.mobile_last_seen_chunked_backfill(spark, tiny, start=dt.date(2017, 1, 10), out_dir=scratch)
+
+
+def test_account_jobs_on_a_later_start(spark, tiny, scratch):
+    """Without the earlier state, day-by-day runs fail; the whole job looks back for it."""
+    from sightline.jobs import accounts, stateful
+
+    day = dt.date(2019, 4, 10)
+    with pytest.raises(MissingStateError):
+        stateful.account_last_seen_incremental(spark, tiny, day, day, f"{scratch}/a")
+    with pytest.raises(MissingStateError):
+        stateful.account_last_seen_chunked_backfill(spark, tiny, day, day, out_dir=f"{scratch}/b")
+    got = stateful.account_logs_to_totals(spark, tiny, day, day, out_dir=f"{scratch}/c")
+    want = accounts.account_mau_total(spark, tiny)
+    by_day = {row["submission_date"]: row["mau"] for row in want.collect()}
+    found = {row["submission_date"]: row["mau"] for row in got.collect()}
+    assert found[day] == by_day[day]

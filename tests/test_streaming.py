@@ -77,3 +77,19 @@ def test_watermarked_rollup_only_finalizes_closed_days(spark, tiny, scratch):
     assert rows_of(out).equals(rows_of(exact.join(closed, "submission_date", "left_semi")))
     newest = exact.agg(F.max("submission_date")).first()[0]
     assert out.where(F.col("submission_date") == F.lit(newest)).count() == 0
+
+
+def test_account_streams_keep_entries_of_logs_read_at_different_paces(spark, tiny, scratch):
+    """One log arrives whole while the others trickle in, one file per trigger; a restart adds nothing."""
+    from sightline.jobs.accounts import account_users_daily
+    from sightline.streaming.jobs import account_events_stream_users_daily, account_stream_live_dau
+
+    slow = f"{scratch}/content"
+    spark.read.parquet(f"{tiny}/account_content_log.parquet").repartitionByRange(4, "receiveTimestamp").write.parquet(slow)
+    paths = {"account_content_log": slow}
+    want = rows_of(account_users_daily(spark, tiny))
+    for _ in range(2):
+        got = account_events_stream_users_daily(spark, tiny, f"{scratch}/daily", paths, max_files_per_trigger=1)
+        assert rows_of(got).equals(want)
+    dau = account_stream_live_dau(spark, tiny, f"{scratch}/dau", paths, max_files_per_trigger=1)
+    assert sum(row["dau"] for row in dau.collect()) == len(want)
