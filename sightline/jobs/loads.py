@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sightline.functions.ids import utc_day
 from sightline.jobs.common import run_folder
 from sightline.sources import schemas
-from sightline.sources.tables import read_typed, split_required
+from sightline.sources.tables import read_typed, split_required, stored_days, write_day
 
 LOG_TABLES = {"auth": "account_auth_log", "content": "account_content_log", "bounce": "account_bounce_log"}
 
@@ -25,19 +25,30 @@ def load_typed_table(
     """Store the rows that have every required field, partitioned by ``day``; rows missing
     one go to the quarantine with the names of the missing fields.
 
-    Both stores use dynamic partition overwrite, so loading a day again replaces that
-    day only. Rows are kept as they are, repeats included.
+    Loading a day again replaces that day, in both stores and only there. Rows are kept as
+    they are, repeats included.
     """
     good, bad = split_required(df, required)
     good = good.withColumn(day_col, day) if day_col not in good.columns else good
     bad = bad.withColumn("_day", day)
-    for frame, root, part in ((good, out_root, day_col), (bad, quarantine_root, "_day")):
-        (
-            frame.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(root)
-        )
+    _replace_days((good, out_root, day_col), (bad, quarantine_root, "_day"))
+
+
+def _replace_days(*stores: tuple[DataFrame, str, str]) -> None:
+    """Write each ``(rows, folder, day column)``, replacing every day that any of them has.
+
+    Dynamic overwrite leaves a stored day in place if its store gets no rows for it now, so
+    such days are emptied. The days are only looked up where something was stored before.
+    """
+    before = [stored_days(frame.sparkSession, root, part) for frame, root, part in stores]
+    for frame, root, part in stores:
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(root)
+    if not any(before):
+        return
+    now = [{row[0] for row in frame.select(part).distinct().collect()} for frame, _, part in stores]
+    for (frame, root, part), old, new in zip(stores, before, now, strict=True):
+        for day in sorted((old & set().union(*now)) - new):
+            write_day(frame.sparkSession.createDataFrame([], frame.schema), root, part, day)
 
 
 EXTENSIONS = {"parquet": "parquet", "orc": "orc", "json": "json", "csv": "csv"}
@@ -100,12 +111,8 @@ def load_account_logs(spark: SparkSession, data_dir: str, folder: str, fmt: str
         raw = read_input(spark, data_dir, name, fmt)
         good, bad = split_required(raw, list(schemas.REQUIRED_FIELDS[name]))
         root = f"{folder}/account_logs/{log}"
-        flatten_log(good, log).drop("log").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("day").parquet(root)
-        bad.withColumn("_day", utc_day("timestamp")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_day").parquet(f"{folder}/quarantine/{name}")
+        quarantined = bad.withColumn("_day", utc_day("timestamp"))
+        _replace_days((flatten_log(good, log).drop("log"), root, "day"), (quarantined, f"{folder}/quarantine/{name}", "_day"))
         stored = spark.read.option("basePath", root).schema(
             "timestamp timestamp, receiveTimestamp timestamp, insertId string, user_id string, "
             "country string, event_type string, day date"

@@ -169,7 +169,7 @@ def stored_days(spark: SparkSession, root: str, day_col: str, committed_only: bo
     prefix = f"{day_col}="
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if status.isDirectory() and name.startswith(prefix) and not name.endswith("=__HIVE_DEFAULT_PARTITION__"):
             if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 continue
             out.add(dt.date.fromisoformat(name[len(prefix):]))

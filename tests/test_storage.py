@@ -128,3 +128,17 @@ def test_account_jobs_on_a_later_start(spark, tiny, scratch):
     by_day = {row["submission_date"]: row["mau"] for row in want.collect()}
     found = {row["submission_date"]: row["mau"] for row in got.collect()}
     assert found[day] == by_day[day]
+
+
+def test_reloading_a_day_replaces_rows_and_quarantine(spark, tiny, scratch):
+    """One day is loaded good, then with every row made bad for the test, then good again."""
+    day = spark.read.parquet(f"{tiny}/desktop_clients_daily.parquet").where("submission_date_s3 = '2019-01-10'")
+    good = day.where("attribution is not null and attribution.source is not null")
+    bad = good.withColumn("client_id", F.lit(None).cast("string"))
+    n = good.count()
+    for step, rows, want in (("a", good, (n, 0)), ("b", bad, (0, n)), ("c", good, (n, 0))):
+        rows.write.parquet(f"{scratch}/{step}/desktop_clients_daily.parquet")
+        kept = loads.load_desktop(spark, f"{scratch}/{step}", f"{scratch}/out").count()
+        held = f"{scratch}/out/quarantine/desktop_clients_daily"
+        lost = spark.read.schema("client_id string, _day date").parquet(held).count()
+        assert (kept, lost) == want
