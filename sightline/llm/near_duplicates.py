@@ -16,7 +16,12 @@ from sightline.llm.words import BLANK_SEPARATED, hash_words, mix64, shingle_set
 #: Bands of coordinates. With these, a pair at a similarity of 0.8 shares no band once in 300,000 times.
 BANDS, ROWS = 24, 4
 
-SIGNATURE = "doc_id bigint, text_hash bigint, set_id binary, n_shingles bigint, bands array<bigint>"
+#: 64-bit words in the odd sketch of a shingle set.
+SKETCH_WORDS = 16
+
+SIGNATURE = (
+    "doc_id bigint, text_hash bigint, set_id binary, n_shingles bigint, bands array<bigint>, sketch array<bigint>"
+)
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -57,20 +62,45 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return np.array([len(shingles) + mix64(shingles).sum(), mix64(~shingles).sum()], np.uint64).tobytes()
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash slot: whether an odd number of shingles fall into it.
+
+    Every shingle that only one of two sets has turns one bit, so two sketches never differ in
+    more bits than the sets differ in shingles.
+    """
+    slots = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> str:
+    """Condition on ``n, sketch, other_n, other_sketch`` that every pair at ``percent`` or more meets.
+
+    With a Jaccard similarity of J, the sets differ in (1 - J) / (1 + J) of their summed sizes.
+    """
+    turned = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH_WORDS))
+    return (
+        f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+        f" AND {100 + percent} * ({turned}) <= {100 - percent} * (n + other_n)"
+    )
+
+
 def _sign(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, bands = [], [], []
+            ids, sizes, bands, sketches = [], [], [], []
             for part in hash_words(batch.column("text"), BLANK_SEPARATED):
                 for i in range(part.rows):
                     own = shingle_set(part.hashes[part.first[i] : part.first[i + 1]], shingle_words)
                     sizes.append(len(own))
                     ids.append(_set_id(own))
                     bands.append(_bands(own) if len(own) else None)
+                    sketches.append(odd_sketch(own) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(ids, pa.binary()),
-                 pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "set_id", "n_shingles", "bands"],
+                 pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "set_id", "n_shingles", "bands", "sketch"],
             )
 
     return run
@@ -118,10 +148,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     1. Documents with equal shingle sets become one class, so copies cost nothing further.
     2. Circulant MinHash bands gather similar classes in buckets. Every class is compared
-       with its bucket's smallest class on the full texts.
+       with its bucket's hub on the full texts.
     3. Buckets that still hold several components compare the members outside their largest
        component with all others, so that no link is lost and no bucket emits all its pairs.
 
+    Odd sketches rule out most pairs below ``percent``, and never one at or above it, before
+    any text is read. They tell little about sets of several thousand shingles.
+
     Null or wordless texts have no shingles and are linked with nothing. Texts shorter than a
     shingle are one shingle. Rows with a null ``doc_id`` join their copies' component, and are kept
     only if the component has no id at all. Repeated ids are told apart by ``text_hash``
@@ -132,20 +165,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = stored(
         signed.where("n_shingles > 0").groupBy("set_id").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.min("doc_id").alias("low_id"),
-            F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+            F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
         ),
         "minhash-classes",
     )
     buckets = stored(_buckets(classes), "minhash-buckets")
     samples = classes.select("set_id", "sample.*")
     linked_enough = f"100 * both >= {percent} * either"
-    pairs = buckets.where("a != hub").select("a", F.col("hub").alias("b")).distinct()
-    tried = stored(_compare(pairs, samples, rows, shingle_words), "minhash-tried")
-    links = tried.where(linked_enough).select("a", "b")
-    rest = stored(_untried(buckets, tried, connected_components(links), percent), "minhash-rest")
+    sketches = classes.select(F.col("set_id").alias("a"), "n", "sketch")
+    others = sketches.select([F.col(c).alias(f"other_{c}") for c in sketches.columns])
+    pairs = (
+        buckets.where("a != hub").select("a", "hub").distinct()
+        .join(sketches, "a").join(others, F.col("hub") == F.col("other_a"))
+        .where(_may_be_similar(percent)).select("a", F.col("hub").alias("b"))
+    )
+    tried = stored(_compare(stored(pairs, "minhash-pairs"), samples, rows, shingle_words), "minhash-tried")
+    groups = connected_components(tried.where(linked_enough).select("a", "b"))
+    rest = stored(_untried(buckets, tried, groups, sketches, percent), "minhash-rest")
     more = _compare(rest, samples, rows, shingle_words).where(linked_enough).select("a", "b")
 
-    joined = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+    joined = connected_components(groups.toDF("a", "b").union(more)).withColumnRenamed("node", "set_id")
     labelled = classes.select("set_id", "low_id").join(joined, "set_id")
     lowest = labelled.groupBy("component").agg(F.min("low_id").alias("linked_id"))
     linked = labelled.join(lowest, "component").select("set_id", "linked_id")
@@ -160,46 +199,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``(band, a, n, hub)``: the classes of every bucket that holds more than one.
+    """``(band, a, hub)``: the classes of every bucket that holds more than one.
 
     The hub is the class that meets most others over all its buckets: the least edited of a
     family of copies, hence the one that most of them are similar to.
     """
-    placed = classes.select(F.col("set_id").alias("a"), "n", F.explode("bands").alias("band"))
+    placed = classes.select(F.col("set_id").alias("a"), F.explode("bands").alias("band"))
     crowded = placed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     placed = placed.join(crowded, "band")
     met = placed.groupBy("a").agg(F.sum("members").alias("met"))
     placed = placed.join(met, "a")
     hubs = placed.groupBy("band").agg(F.max(F.struct("met", "a")).alias("top"))
-    return placed.join(hubs, "band").select("band", "a", "n", F.col("top.a").alias("hub"))
-
+    return placed.join(hubs, "band").select("band", "a", F.col("top.a").alias("hub"))
 
-def _untried(buckets: DataFrame, tried: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that share a bucket, are not yet connected and may still be similar.
 
-    Jaccard distance is a metric, so two classes whose distances to their common hub differ
-    by more than the permitted distance cannot be linked; neither can classes whose sizes
-    differ too much.
-    """
-    distance = tried.select("a", F.col("b").alias("hub"), (1 - F.col("both") / F.col("either")).alias("away"))
-    placed = buckets.join(distance, ["a", "hub"], "left").fillna(0.0, ["away"])
-    placed = placed.join(groups.withColumnRenamed("node", "a"), "a", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "a")).drop("hub"), "minhash-placed")
+def _untried(buckets: DataFrame, tried: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that share a bucket, are not yet connected and may still be similar."""
+    placed = buckets.select("band", "a").join(groups.withColumnRenamed("node", "a"), "a", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "a")), "minhash-placed")
     largest = (
         placed.groupBy("band", "component").agg(F.count("*").alias("size"))
         .groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
         .where("parts > 1").select("band", F.col("top.component").alias("top"))
     )
-    outside = placed.join(largest, "band").where("component != top").drop("top")
-    other = placed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("a", "n", "away", "component")])
-    near = (
-        (outside["band"] == other["band"]) & (F.col("component") != F.col("other_component"))
-        & (F.abs(F.col("away") - F.col("other_away")) <= 1.000001 - percent / 100)
-        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+    split = stored(placed.join(largest, "band").join(sketches, "a"), "minhash-split")
+    other = split.drop("top").select("band", *[F.col(c).alias(f"other_{c}") for c in ("a", "n", "sketch", "component")])
+    found = (
+        split.where("component != top").join(other, "band")
+        .where("component != other_component").where(_may_be_similar(percent))
+        .select(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b")).distinct()
     )
-    found = outside.join(other, near).select(
-        F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b")
-    ).distinct()
     done = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     return found.join(done, ["a", "b"], "left_anti")
 
