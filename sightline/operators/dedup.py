@@ -34,6 +34,7 @@ def dedup_latest(
 def drop_exact_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows sharing the key are known to be identical copies.
 
-    Planned as a hash aggregate with a partial step before the shuffle.
+    Copies are aggregated before and after the shuffle, so each map task forwards one row per
+    key. Only the columns that later steps use are read.
     """
     return df.dropDuplicates(list(keys))
