@@ -61,7 +61,7 @@ def lexical_transducer(insults: Iterable[str]) -> Callable[[str], Iterator[tuple
         for found in core.finditer(text):  # clauses without an insult or threat have no score
             if found.start() < done:
                 continue
-            start = max((m.end() for m in _CLAUSE_END.finditer(text, max(done, found.start() - 400), found.start())), default=max(done, found.start() - 400))
+            start = max((m.end() for m in _CLAUSE_END.finditer(text, done, found.start())), default=done)
             end = _CLAUSE_END.search(text, found.end())
             done = end.start() if end else len(text)
             for word in rest.finditer(text, start, done):
