@@ -25,6 +25,8 @@ LONGEST = 3
 
 #: Phrases summarised at once in a task.
 SUMMARISED = 1 << 22
+#: Phrases named at once in a task.
+NAMED = 1 << 16
 #: Text bytes whose phrases one hash partition holds.
 PARTITION_BYTES = 8 << 20
 #: The filter of frequent phrases has at most so many bits (32 MB), whatever the corpus.
@@ -178,11 +180,12 @@ def _exact(wanted, filter_bits: int):
     schema = pa.schema({"lang": pa.string(), "phrase": pa.string(), "size": pa.int32(), "n": pa.int64()})
 
     def flush(names: dict[int, tuple], hashes: list[np.ndarray], totals: dict[str, int]) -> pa.RecordBatch:
-        rows = [(lang, "", 0, n) for lang, n in totals.items()]
-        if hashes:
-            keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
-            rows += [(*names[key], n) for key, n in zip(keys.tolist(), counts.tolist(), strict=True)]
-        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+        columns = list(zip(*map(names.__getitem__, keys.tolist()), strict=True)) or [(), (), ()]
+        columns = [[*column, *more] for column, more in zip(columns, (totals, [""] * len(totals), [0] * len(totals)), strict=True)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip([*columns, [*counts.tolist(), *totals.values()]], schema.types, strict=True)], schema=schema
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(wanted.value, np.uint8)
@@ -203,7 +206,7 @@ def _exact(wanted, filter_bits: int):
                         if key not in names:
                             words = (lower[found.starts[k] : found.ends[k]] for k in range(i, i + size))
                             names[key] = (languages[found.row[i]], b" ".join(words).decode("utf-8", "replace"), size)
-                if len(names) >= SUMMARISED // 4 or sum(map(len, held)) >= SUMMARISED:
+                if len(names) >= NAMED or sum(map(len, held)) >= SUMMARISED:
                     yield flush(names, held, totals)
                     names, held, totals = {}, [], {}
         if held or totals:
