@@ -267,7 +267,6 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     strings = long.select("doc", "text").join(single, "doc").mapInArrow(
         _strings(length), "string bigint, doc bigint, at int, weight int"
     )
-    strings = stored(strings, "repeat-strings")
     often = strings.groupBy("string").agg(F.sum("weight").alias("n")).where("n > 1")
     at_ends = strings.where("weight = 1").join(often, "string").select("doc", "at", F.lit(1).alias("starts"))
 
