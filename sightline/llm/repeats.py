@@ -245,8 +245,9 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < 2 * REACH:
         raise ValueError(f"strings must have at least {2 * REACH} bytes")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("doc"), "text")
-    long = texts.where(F.octet_length("text") >= length)
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
+    enough = F.coalesce(F.octet_length("text"), F.lit(0)) >= length
+    long, short = texts.where(enough), texts.where(~enough)
     found = stored(long.select("doc", "text").mapInArrow(_stretches(length), STRETCHES), "repeat-stretches")
 
     several = F.min("stretch") != F.max("stretch")
@@ -264,7 +265,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         F.least("copies", F.lit(2)).cast("int").alias("weight"),
     )
     single = single.groupBy("doc").agg(F.collect_list(F.struct("at", "starts", "weight")).alias("places"))
-    strings = long.select("doc", "text").join(single, "doc").mapInArrow(
+    strings = long.join(single, "doc").mapInArrow(  # the shuffle of the texts serves the last join too
         _strings(length), "string bigint, doc bigint, at int, weight int"
     )
     often = strings.groupBy("string").agg(F.sum("weight").alias("n")).where("n > 1")
@@ -273,8 +274,9 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     spans = found.where("copies > 1").select(F.inline("places")).union(at_ends)
     span = F.struct("at", (F.col("at") + F.col("starts") + length - 1).alias("end"))
     spans = spans.groupBy("doc").agg(F.collect_list(span).alias("spans"))
-    return texts.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id bigint, removed array<struct<start:int, end:int>>, kept binary"
+    cut = long.join(spans, "doc", "left").select("doc_id", "text", "spans")
+    return cut.unionByName(short.select("doc_id", "text"), allowMissingColumns=True).mapInArrow(
+        _cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, removed array<struct<start:int, end:int>>, kept binary"
     )
 
 
