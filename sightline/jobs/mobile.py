@@ -59,7 +59,7 @@ def mobile_mau_raw(
     p = pings(spark, data_dir)
     lo, hi = span_of(p, "submission_date_s3", start, end)
     lo = max(lo, MOBILE_FIRST_REPORTED_DAY)
-    daily = plan.clients_daily(p, lo - dt.timedelta(days=WINDOW_DAYS - 1), hi)
+    daily = plan.clients_daily(p, lo - dt.timedelta(days=WINDOW_DAYS - 1), hi, dimensions=plan.CELL_DIMENSIONS)
     return plan.mau_raw_from_daily(daily, lo, hi)
 
 

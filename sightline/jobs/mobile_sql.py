@@ -17,7 +17,7 @@ _TIE_BREAK = ", ".join(
         "sessions durations flash_usage profile_date app_name os locale osversion device arch default_search "
         "distribution_id campaign campaign_id metadata_app_version default_browser show_tracker_stats_share "
         "bug_1501329_affected metadata.geo_country metadata.geo_city metadata.app_build_id "
-        "metadata.normalized_channel"
+        "metadata.normalized_channel experiments"
     ).split()
 )
 

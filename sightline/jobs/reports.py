@@ -123,7 +123,7 @@ def mobile_mau_approx(
     p = mobile_jobs.pings(spark, data_dir)
     lo, hi = span_of(p, "submission_date_s3", start, end)
     start = max(lo, MOBILE_FIRST_REPORTED_DAY)
-    daily = mobile_plan.clients_daily(p, start - dt.timedelta(days=27), hi)
+    daily = mobile_plan.clients_daily(p, start - dt.timedelta(days=27), hi, dimensions=mobile_plan.PRODUCT_DIMENSIONS)
     return plan.mobile_mau_approx(daily, start, hi)
 
 

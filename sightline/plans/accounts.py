@@ -72,6 +72,19 @@ def active_events(events: DataFrame, passive: tuple = PASSIVE_EVENT_TYPES) -> Da
     )
 
 
+def arrivals(auth: DataFrame, bounce: DataFrame, content: DataFrame) -> DataFrame:
+    """Per account (``id``) and UTC ``day`` with an active event, the day ``known`` on which the first
+    log entry of one arrived. A repeated delivery is known from its earliest one on."""
+    entries = conform_events([
+        (log, {
+            "user_id": F.col("jsonPayload.fields.user_id"), "event_type": F.col("jsonPayload.fields.event_type"),
+            "day": utc_day("timestamp"), "known": utc_day("receiveTimestamp"),
+        })
+        for log in (auth, bounce, content)
+    ])
+    return active_events(entries).groupBy(F.col("user_id").alias("id"), "day").agg(F.min("known").alias("known"))
+
+
 def users_daily(
     events: DataFrame,
     day: Column,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ DIMENSIONS = {
     "metadata_app_version": "metadata_app_version",
     "bug_1501329_affected": "bug_1501329_affected",
 }
+# The dimensions that name a product, and those of the metric cells.
+PRODUCT_DIMENSIONS = ("app_name", "os")
+CELL_DIMENSIONS = (*PRODUCT_DIMENSIONS, "normalized_channel", "campaign", "country", "distribution_id")
 COUNTERS = ("sessions", "durations", "flash_usage")
 DAILY_PAYLOAD = ["client_id", "profile_date", *COUNTERS, *DIMENSIONS]
 PING_DEDUP_KEYS = ["client_id", "submission_date_s3", "metadata.document_id"]
@@ -73,6 +77,7 @@ PING_TIE_BREAK = [
     "metadata.geo_city",
     "metadata.app_build_id",
     "metadata.normalized_channel",
+    "experiments",
 ]
 
 
@@ -117,11 +122,15 @@ def clients_daily(
     end: dt.date | None = None,
     generated_time: Column | None = None,
     canary: str = CANARY_CLIENT_ID,
+    dimensions: Sequence[str] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """One row per (day, lower-case client id): guarded counter sums, earliest profile
     date, and the most frequent value of every dimension (ties to the value whose
     first ping came earliest).
 
+    Every dimension adds a row per ping before the first aggregate, so jobs that need only
+    some of them name those in ``dimensions``.
+
     Pings are deduplicated on the id as sent, then ids are lower-cased, so pings sent
     as 'A' and 'a' merge and all count.
     """
@@ -132,12 +141,12 @@ def clients_daily(
         F.col("metadata.timestamp").alias("_ts"),
         "profile_date",
         *COUNTERS,
-        *[F.col(src).alias(name) for name, src in DIMENSIONS.items()],
+        *[F.col(DIMENSIONS[name]).alias(name) for name in dimensions],
     )
     rolled = rollup_with_modes(
         flat,
         ["submission_date", "client_id"],
-        list(DIMENSIONS),
+        list(dimensions),
         "_ts",
         tie="earliest",
         sums={c: F.when(in_counter_range(c), F.col(c)) for c in COUNTERS},
@@ -150,7 +159,7 @@ def clients_daily(
         "client_id",
         safe_unix_date(F.col("profile_date")).alias("profile_date"),
         *COUNTERS,
-        *DIMENSIONS,
+        *dimensions,
     )
 
 
@@ -213,6 +222,11 @@ def product_name(app: Column, os: Column) -> Column:
     return out.otherwise(app)
 
 
+def is_reported() -> Column:
+    """Whether a daily row's app and OS belong to a reported product."""
+    return F.col("app_name").isin(list(MOBILE_APPS)) & F.col("os").isin(list(MOBILE_OSES))
+
+
 def mau_raw(
     state: DataFrame,
     first_day: dt.date = MOBILE_FIRST_REPORTED_DAY,

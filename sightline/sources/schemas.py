@@ -38,6 +38,7 @@ ACCOUNT_EVENT_EXPORT = "user_id string, country string, event_type string, event
 
 RAW_TABLES = {
     "mobile_core_pings": MOBILE_CORE_PINGS,
+    "mobile_new_install_pings": MOBILE_CORE_PINGS,
     "desktop_clients_daily": DESKTOP_CLIENTS_DAILY,
     "account_auth_log": ACCOUNT_LOG,
     "account_content_log": ACCOUNT_LOG,
@@ -58,6 +59,7 @@ REQUIRED_FIELDS = {
     "account_auth_log": ("timestamp", "insertId", "jsonPayload"),
     "account_content_log": ("timestamp", "insertId", "jsonPayload"),
     "account_bounce_log": ("timestamp", "insertId", "jsonPayload"),
+    "account_event_export": ("event_date", "event_time"),
 }
 
 MOBILE_DAILY_PAYLOAD = (
