@@ -15,10 +15,10 @@ import datetime as dt
 import inspect
 import sys
 
-from sightline.jobs import accounts, desktop, loads, mobile, reports, stateful
+from sightline.jobs import accounts, activity, desktop, loads, mobile, reports, stateful, store
 from sightline.streaming import jobs as streaming
 
-MODULES = (loads, accounts, desktop, mobile, reports, stateful, streaming)
+MODULES = (loads, accounts, desktop, mobile, activity, reports, store, stateful, streaming)
 
 
 def available_jobs() -> dict:

@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.constants import ACCOUNT_CUTOVER_DAY, PASSIVE_EVENT_TYPES
+from sightline.constants import ACCOUNT_CUTOVER_DAY, PASSIVE_EVENT_TYPES, WINDOW_DAYS
 from sightline.functions.ids import utc_day
 from sightline.jobs.common import day_before, span_of
 from sightline.plans import accounts as plan
 from sightline.sources.tables import read_raw
 
 
+#: Days before a state's first day that it depends on.
+LOOK_BACK = dt.timedelta(days=WINDOW_DAYS - 1)
+
+
 def logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_raw(spark, data_dir, "account_auth_log"),
@@ -45,16 +49,25 @@ def export_users_daily(
     return plan.export_users_daily(export_table(spark, data_dir), start, end)
 
 
+def live_span(spark: SparkSession, data_dir: str, start=None, end=None) -> tuple[dt.date, dt.date]:
+    """First and last day with an active event in the live logs, where not given. No rollup is built for it."""
+    active = plan.active_events(account_all_events(spark, data_dir))
+    return span_of(active.select(utc_day("submission_timestamp").alias("day")), "day", start, end)
+
+
+def export_span(spark: SparkSession, data_dir: str, start=None, end=None) -> tuple[dt.date, dt.date]:
+    """First and last day with an active event in the historical export, where not given."""
+    return span_of(plan.active_events(export_table(spark, data_dir)), "event_date", start, end)
+
+
 def live_state(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    daily = account_users_daily(spark, data_dir)
-    start, end = span_of(daily, "submission_date", start, end)
-    return plan.last_seen_backfill(daily, start, end)
+    start, end = live_span(spark, data_dir, start, end)
+    return plan.last_seen_backfill(account_users_daily(spark, data_dir, start - LOOK_BACK, end), start, end)
 
 
 def export_state(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    daily = export_users_daily(spark, data_dir)
-    start, end = span_of(daily, "submission_date", start, end)
-    return plan.last_seen_backfill(daily, start, end)
+    start, end = export_span(spark, data_dir, start, end)
+    return plan.last_seen_backfill(export_users_daily(spark, data_dir, start - LOOK_BACK, end), start, end)
 
 
 def account_last_seen_backfill(
@@ -85,9 +98,7 @@ def account_mau_raw(spark: SparkSession, data_dir: str, cutover: dt.date = ACCOU
     the two daily rollups without materialising either state."""
     history = export_users_daily(spark, data_dir)
     live = account_users_daily(spark, data_dir)
-    return plan.mau_raw_from_daily(
-        history, span_of(history, "submission_date", None, None), live, span_of(live, "submission_date", None, None), cutover
-    )
+    return plan.mau_raw_from_daily(history, export_span(spark, data_dir), live, live_span(spark, data_dir), cutover)
 
 
 def account_mau_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,6 @@ FROM e QUALIFY row_number() OVER (PARTITION BY log, insertId ORDER BY rts) = 1""
 # Distinct active accounts per UTC day.
 LIVE_DAU_SQL = f"""WITH {_LIVE}
 SELECT submission_date, CAST(count(*) AS BIGINT) AS dau FROM users_daily GROUP BY 1"""
+
+# Rows of the historical export that have a date and a time.
+EXPORT_LOAD_SQL = "SELECT * FROM account_event_export WHERE event_date IS NOT NULL AND event_time IS NOT NULL"

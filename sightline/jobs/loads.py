@@ -3,54 +3,17 @@ storage partitioned by day with per-day replacement."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.ids import utc_day
 from sightline.jobs.common import run_folder
 from sightline.sources import schemas
-from sightline.sources.tables import read_typed, split_required, stored_days, write_day
+from sightline.sources.tables import read_checked, read_typed, write_checked
 
 LOG_TABLES = {"auth": "account_auth_log", "content": "account_content_log", "bounce": "account_bounce_log"}
 
 
-def load_typed_table(
-    df: DataFrame,
-    required: list[str],
-    out_root: str,
-    quarantine_root: str,
-    day: Column,
-    day_col: str,
-) -> None:
-    """Store the rows that have every required field, partitioned by ``day``; rows missing
-    one go to the quarantine with the names of the missing fields.
-
-    Loading a day again replaces that day, in both stores and only there. Rows are kept as
-    they are, repeats included.
-    """
-    good, bad = split_required(df, required)
-    good = good.withColumn(day_col, day) if day_col not in good.columns else good
-    bad = bad.withColumn("_day", day)
-    _replace_days((good, out_root, day_col), (bad, quarantine_root, "_day"))
-
-
-def _replace_days(*stores: tuple[DataFrame, str, str]) -> None:
-    """Write each ``(rows, folder, day column)``, replacing every day that any of them has.
-
-    Dynamic overwrite leaves a stored day in place if its store gets no rows for it now, so
-    such days are emptied. The days are only looked up where something was stored before.
-    """
-    before = [stored_days(frame.sparkSession, root, part) for frame, root, part in stores]
-    for frame, root, part in stores:
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(root)
-    if not any(before):
-        return
-    now = [{row[0] for row in frame.select(part).distinct().collect()} for frame, _, part in stores]
-    for (frame, root, part), old, new in zip(stores, before, now, strict=True):
-        for day in sorted((old & set().union(*now)) - new):
-            write_day(frame.sparkSession.createDataFrame([], frame.schema), root, part, day)
-
-
 EXTENSIONS = {"parquet": "parquet", "orc": "orc", "json": "json", "csv": "csv"}
 
 
@@ -59,34 +22,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return read_typed(spark, f"{data_dir.rstrip('/')}/{name}.{EXTENSIONS[fmt]}", schemas.RAW_TABLES[name], fmt)
 
 
-def read_loaded(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).option("basePath", root).parquet(root).select(*schemas.column_names(ddl))
+def _load(spark: SparkSession, data_dir: str, folder: str, name: str, day_col: str, fmt: str) -> DataFrame:
+    """A raw table checked and stored by ``day_col`` below ``folder``; returns the complete rows as stored."""
+    write_checked(read_input(spark, data_dir, name, fmt), schemas.REQUIRED_FIELDS[name], f"{folder}/{name}", day_col)
+    return read_checked(spark, f"{folder}/{name}", schemas.RAW_TABLES[name])
 
 
 def load_desktop(spark: SparkSession, data_dir: str, folder: str, fmt: str = "parquet") -> DataFrame:
-    name = "desktop_clients_daily"
-    load_typed_table(
-        read_input(spark, data_dir, name, fmt),
-        list(schemas.REQUIRED_FIELDS[name]),
-        f"{folder}/{name}",
-        f"{folder}/quarantine/{name}",
-        F.col("submission_date_s3"),
-        "submission_date_s3",
-    )
-    return read_loaded(spark, f"{folder}/{name}", schemas.DESKTOP_CLIENTS_DAILY)
+    return _load(spark, data_dir, folder, "desktop_clients_daily", "submission_date_s3", fmt)
 
 
 def load_mobile(spark: SparkSession, data_dir: str, folder: str, fmt: str = "parquet") -> DataFrame:
-    name = "mobile_core_pings"
-    load_typed_table(
-        read_input(spark, data_dir, name, fmt),
-        list(schemas.REQUIRED_FIELDS[name]),
-        f"{folder}/{name}",
-        f"{folder}/quarantine/{name}",
-        F.col("submission_date_s3"),
-        "submission_date_s3",
-    )
-    return read_loaded(spark, f"{folder}/{name}", schemas.MOBILE_CORE_PINGS)
+    return _load(spark, data_dir, folder, "mobile_core_pings", "submission_date_s3", fmt)
 
 
 def flatten_log(df: DataFrame, log: str) -> DataFrame:
@@ -101,6 +48,7 @@ def flatten_log(df: DataFrame, log: str) -> DataFrame:
         F.col(f + "user_id").alias("user_id"),
         country.alias("country"),
         F.col(f + "event_type").alias("event_type"),
+        F.col("jsonPayload").isNotNull().alias("has_payload"),
     )
 
 
@@ -108,20 +56,23 @@ def load_account_logs(spark: SparkSession, data_dir: str, folder: str, fmt: str
     """Each log checked and stored flat, partitioned by the UTC day of its event."""
     frames = []
     for log, name in LOG_TABLES.items():
-        raw = read_input(spark, data_dir, name, fmt)
-        good, bad = split_required(raw, list(schemas.REQUIRED_FIELDS[name]))
+        flat = flatten_log(read_input(spark, data_dir, name, fmt), log)
+        payload = F.when(F.col("has_payload"), F.lit(True)).alias("jsonPayload")
         root = f"{folder}/account_logs/{log}"
-        quarantined = bad.withColumn("_day", utc_day("timestamp"))
-        _replace_days((flatten_log(good, log).drop("log"), root, "day"), (quarantined, f"{folder}/quarantine/{name}", "_day"))
-        stored = spark.read.option("basePath", root).schema(
-            "timestamp timestamp, receiveTimestamp timestamp, insertId string, user_id string, "
-            "country string, event_type string, day date"
-        ).parquet(root)
-        frames.append(stored.withColumn("log", F.lit(log)))
+        write_checked(flat.select("*", payload).drop("has_payload", "log"), schemas.REQUIRED_FIELDS[name], root, "day")
+        frames.append(read_checked(spark, root, schemas.ACCOUNT_LOG_FLAT.replace("log string, ", "")).withColumn("log", F.lit(log)))
     out = frames[0].unionByName(frames[1]).unionByName(frames[2])
     return out.select(*schemas.column_names(schemas.ACCOUNT_LOG_FLAT))
 
 
+def account_export_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Load the historical account export, partitioned by event date; return the stored rows."""
+    folder = run_folder(spark, "account_export_load", out_dir)
+    return _load(spark, data_dir, folder, "account_event_export", "event_date", fmt)
+
+
 def desktop_daily_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:

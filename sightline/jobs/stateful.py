@@ -10,6 +10,8 @@ day, so reruns and overlapping ranges leave the stored tables unchanged apart fr
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,28 +27,33 @@ from sightline.plans import accounts as accounts_plan
 from sightline.plans import desktop as desktop_plan
 from sightline.plans import mobile as mobile_plan
 from sightline.sources import schemas
-from sightline.sources.tables import days_between, read_days, read_raw, stored_days, write_day, write_days
+from sightline.sources.tables import days_between, is_stored, read_days, read_raw, stored_days, write_day, write_days
 
 DAY = "submission_date"
 
 
+def _store_missing(spark: SparkSession, root: str, day: dt.date, compute: Callable[[dt.date], DataFrame]) -> None:
+    """Compute and store ``day``, unless another job has stored and committed it below ``root``."""
+    if not is_stored(spark, root, DAY, day):
+        write_day(compute(day), root, DAY, day)
+
+
 # ---------------------------------------------------------------- desktop
 
 
 def desktop_last_seen_step(
     spark: SparkSession, data_dir: str, run_date: dt.date | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the state of the day before ``run_date`` (one-pass definition), then advance it
-    by one day reading only that stored day and the daily rows of ``run_date``."""
+    """Advance the desktop state by one day, reading only the stored state of the day before and the
+    daily rows of ``run_date``. If ``out_dir`` lacks that state, it is first computed and stored."""
     daily = read_raw(spark, data_dir, "desktop_clients_daily")
     if run_date is None:
         _, run_date = span_of(daily, desktop_plan.DAY, None, None)
     root = run_folder(spark, "desktop_last_seen_step", out_dir) + "/desktop_last_seen"
-    prev_day = day_before(run_date)
-    write_day(desktop_plan.last_seen_backfill(daily, prev_day, prev_day), root, DAY, prev_day)
+    _store_missing(spark, root, day_before(run_date), lambda d: desktop_plan.last_seen_backfill(daily, d, d))
     run_days(
         spark, root, schemas.DESKTOP_LAST_SEEN, run_date, run_date,
-        step=lambda d, prev: desktop_plan.last_seen_step(daily, prev, d),
+        step=lambda d, prev: desktop_plan.last_seen_step(daily, prev, d), rerun=True,
     )
     return read_days(spark, root, schemas.DESKTOP_LAST_SEEN, DAY, run_date, run_date)
 
@@ -144,23 +151,25 @@ def _mobile_range(pings: DataFrame, start, end) -> tuple[dt.date, dt.date]:
 def mobile_last_seen_step(
     spark: SparkSession, data_dir: str, run_date: dt.date | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily rollup of ``run_date`` and the state of the day before, then advance
-    the state by one day from those two stored partitions."""
+    """Advance the mobile state by one day from two stored partitions: the daily rollup of
+    ``run_date`` and the state of the day before. What ``out_dir`` lacks of them is first computed and stored."""
     pings = read_raw(spark, data_dir, "mobile_core_pings")
     if run_date is None:
         _, run_date = _mobile_range(pings, None, None)
     folder = run_folder(spark, "mobile_last_seen_step", out_dir)
     daily_root, root = f"{folder}/mobile_clients_daily", f"{folder}/mobile_last_seen"
-    prev_day = day_before(run_date)
-    history = mobile_plan.clients_daily(pings, run_date - dt.timedelta(days=WINDOW_DAYS), prev_day)
-    write_day(mobile_plan.last_seen_backfill(history, prev_day, prev_day), root, DAY, prev_day)
-    write_day(mobile_plan.clients_daily(pings, run_date, run_date), daily_root, DAY, run_date)
+
+    def state_before(d):
+        return mobile_plan.last_seen_backfill(mobile_plan.clients_daily(pings, d - account_jobs.LOOK_BACK, d), d, d)
+
+    _store_missing(spark, root, day_before(run_date), state_before)
+    _store_missing(spark, daily_root, run_date, lambda d: mobile_plan.clients_daily(pings, d, d))
 
     def step(d, prev):
         today = read_days(spark, daily_root, schemas.MOBILE_CLIENTS_DAILY, DAY, d, d)
         return mobile_plan.last_seen_step(today, prev, d)
 
-    run_days(spark, root, schemas.MOBILE_LAST_SEEN, run_date, run_date, step=step)
+    run_days(spark, root, schemas.MOBILE_LAST_SEEN, run_date, run_date, step=step, rerun=True)
     return read_days(spark, root, schemas.MOBILE_LAST_SEEN, DAY, run_date, run_date)
 
 
@@ -257,16 +266,20 @@ def stored_plus_live_totals(
 ) -> DataFrame:
     """Product totals of stored days plus the newest day computed at read time.
 
-    Days before ``newest_day`` come from the stored metric cells; the newest day is
+    Days before ``newest_day`` come from the metric cells stored below ``out_dir``; the newest day is
     stepped from the stored state of the day before and the raw pings of that day, and
-    is not stored. Stored rows of the newest day, if any, are ignored.
+    is not stored. Stored rows of the newest day, if any, are ignored. Only if a day's cells or that
+    state are missing, the days before are first computed and stored.
     """
     pings = read_raw(spark, data_dir, "mobile_core_pings")
     lo, hi = _mobile_range(pings, None, newest_day)
     newest_day = hi
     folder = run_folder(spark, "stored_plus_live_totals", out_dir)
-    mobile_pings_to_product_totals(spark, data_dir, lo, day_before(newest_day), out_dir=folder)
     prev_day = day_before(newest_day)
+    cells = stored_days(spark, f"{folder}/mobile_mau_raw", DAY, committed_only=True)
+    reported = set(days_between(max(lo, MOBILE_FIRST_REPORTED_DAY), prev_day))
+    if not reported <= cells or not is_stored(spark, f"{folder}/mobile_last_seen", DAY, prev_day):
+        mobile_pings_to_product_totals(spark, data_dir, lo, prev_day, out_dir=folder)
     prev = read_days(spark, f"{folder}/mobile_last_seen", schemas.MOBILE_LAST_SEEN, DAY, prev_day, prev_day)
     live_state = mobile_plan.last_seen_step(mobile_plan.clients_daily(pings, newest_day, newest_day), prev, newest_day)
     live = mobile_plan.mau_by_product(mobile_plan.mau_by_dimensions(mobile_plan.mau_raw(live_state)))
@@ -312,40 +325,44 @@ def _seed_before(spark: SparkSession, root: str, start: dt.date, first_day: dt.d
 
 
 def _account_step_job(
-    spark: SparkSession, daily: DataFrame, run_date: dt.date, job: str, out_dir: str | None
+    spark: SparkSession,
+    users_daily: Callable[[dt.date, dt.date], DataFrame],
+    run_date: dt.date,
+    family: str,
+    out_dir: str | None,
 ) -> DataFrame:
-    folder = run_folder(spark, job, out_dir)
-    daily_root, root = f"{folder}/users_daily", f"{folder}/last_seen"
-    prev_day = day_before(run_date)
-    write_day(accounts_plan.last_seen_backfill(daily, prev_day, prev_day), root, DAY, prev_day)
-    write_day(daily.where(F.col(DAY) == F.lit(run_date)), daily_root, DAY, run_date)
+    folder = run_folder(spark, f"{family}_last_seen_step", out_dir)
+    daily_root, root = f"{folder}/{family}_users_daily", f"{folder}/{family}_last_seen"
+
+    def state_before(d):
+        return accounts_plan.last_seen_backfill(users_daily(d - account_jobs.LOOK_BACK, d), d, d)
+
+    _store_missing(spark, root, day_before(run_date), state_before)
+    _store_missing(spark, daily_root, run_date, lambda d: users_daily(d, d))
 
     def step(d, prev):
         today = read_days(spark, daily_root, schemas.ACCOUNT_USERS_DAILY, DAY, d, d)
         return accounts_plan.last_seen_step(today, prev, d)
 
-    run_days(spark, root, schemas.ACCOUNT_LAST_SEEN, run_date, run_date, step=step)
+    run_days(spark, root, schemas.ACCOUNT_LAST_SEEN, run_date, run_date, step=step, rerun=True)
     return read_days(spark, root, schemas.ACCOUNT_LAST_SEEN, DAY, run_date, run_date)
 
 
 def account_last_seen_step(
     spark: SparkSession, data_dir: str, run_date: dt.date | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """One-day step of the live account state from stored inputs."""
-    daily = account_jobs.account_users_daily(spark, data_dir)
+    """One-day step of the live account state, from the stored rollup of ``run_date`` and the stored state of the
+    day before. What ``out_dir`` lacks of them is first computed and stored."""
     if run_date is None:
-        _, run_date = span_of(daily, DAY, None, None)
-    low = run_date - dt.timedelta(days=WINDOW_DAYS)
-    return _account_step_job(spark, daily.where(F.col(DAY).between(low, run_date)), run_date, "account_last_seen_step", out_dir)
+        _, run_date = account_jobs.live_span(spark, data_dir)
+    return _account_step_job(spark, partial(account_jobs.account_users_daily, spark, data_dir), run_date, "account", out_dir)
 
 
 def export_last_seen_step(
     spark: SparkSession, data_dir: str, run_date: dt.date = day_before(ACCOUNT_CUTOVER_DAY), out_dir: str | None = None
 ) -> DataFrame:
-    """One-day step of the export state; by default the last export day used before the cutover."""
-    daily = account_jobs.export_users_daily(spark, data_dir)
-    low = run_date - dt.timedelta(days=WINDOW_DAYS)
-    return _account_step_job(spark, daily.where(F.col(DAY).between(low, run_date)), run_date, "export_last_seen_step", out_dir)
+    """The same step of the export state; by default to the last export day used before the cutover."""
+    return _account_step_job(spark, partial(account_jobs.export_users_daily, spark, data_dir), run_date, "export", out_dir)
 
 
 def account_last_seen_incremental(
@@ -360,8 +377,7 @@ def account_last_seen_incremental(
     Resumes after the last stored day; a missing previous state fails the run."""
     events = account_jobs.account_all_events(spark, data_dir)
     if start is None or end is None:
-        lo, hi = span_of(account_jobs.account_users_daily(spark, data_dir), DAY, None, None)
-        start, end = start or lo, end or hi
+        start, end = account_jobs.live_span(spark, data_dir, start, end)
     folder = run_folder(spark, "account_last_seen_incremental", out_dir)
     daily_root, root = f"{folder}/account_users_daily", f"{folder}/account_last_seen"
     _seed_before(spark, root, start, _first_active_day(events))
@@ -388,7 +404,7 @@ def account_last_seen_chunked_backfill(
     """Live account state in consecutive chunks from the stored empty seed of ``start - 1``,
     each chunk continued from the stored state before it."""
     daily = account_jobs.account_users_daily(spark, data_dir)
-    start, end = span_of(daily, DAY, start, end)
+    start, end = account_jobs.live_span(spark, data_dir, start, end)
     root = run_folder(spark, "account_last_seen_chunked_backfill", out_dir) + "/account_last_seen"
     _seed_before(spark, root, start, _first_active_day(account_jobs.account_all_events(spark, data_dir)))
     run_chunks(
@@ -421,17 +437,18 @@ def account_logs_to_totals(
 
     export_daily_root, export_state_root = f"{folder}/export_users_daily", f"{folder}/export_last_seen"
     if not stored_days(spark, export_state_root, DAY, committed_only=True):
-        export_daily = accounts_plan.export_users_daily(read_raw(spark, data_dir, "account_event_export"))
-        e_lo, e_hi = span_of(export_daily, DAY, None, None)
+        export_daily = account_jobs.export_users_daily(spark, data_dir)
+        e_lo, e_hi = account_jobs.export_span(spark, data_dir)
         write_days(export_daily, export_daily_root, DAY, days_between(e_lo, e_hi))
         stored_export = read_days(spark, export_daily_root, schemas.ACCOUNT_USERS_DAILY, DAY)
         write_days(accounts_plan.last_seen_backfill(stored_export, e_lo, e_hi), export_state_root, DAY, days_between(e_lo, e_hi))
 
     history = read_days(spark, export_state_root, schemas.ACCOUNT_LAST_SEEN, DAY)
     live = read_days(spark, f"{folder}/account_last_seen", schemas.ACCOUNT_LAST_SEEN, DAY, start, end)
-    spliced = accounts_plan.spliced_state(history, live, cutover)
-    cells = accounts_plan.mau_raw(spliced)
-    first_cell, last_cell = span_of(spliced, DAY, None, None)
-    write_days(cells, f"{folder}/account_mau_raw", DAY, days_between(first_cell, last_cell))
+    cells = accounts_plan.mau_raw(accounts_plan.spliced_state(history, live, cutover))
+    days = stored_days(spark, export_state_root, DAY) | set(live_days)
+    done = stored_days(spark, f"{folder}/account_mau_raw", DAY, committed_only=True)
+    days = {d for d in days if (d >= cutover and d in live_days) or (d < cutover and d not in done)}
+    write_days(cells, f"{folder}/account_mau_raw", DAY, days)
     stored_cells = read_days(spark, f"{folder}/account_mau_raw", schemas.ACCOUNT_MAU_RAW, DAY)
     return accounts_plan.mau_total(accounts_plan.mau_by_dimensions(stored_cells))

@@ -104,7 +104,11 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
 
 
 def kept_pings(
-    pings: DataFrame, start: dt.date | None = None, end: dt.date | None = None, canary: str = CANARY_CLIENT_ID
+    pings: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    canary: str = CANARY_CLIENT_ID,
+    tie_break: Sequence[str] = tuple(PING_TIE_BREAK),
 ) -> DataFrame:
     """The pings the daily rollup counts: a client id, not the canary, newest copy only.
 
@@ -113,7 +117,7 @@ def kept_pings(
     """
     p = _in_range(pings, "submission_date_s3", start, end)
     p = p.where(F.col("client_id").isNotNull() & (F.lower(F.col("client_id")) != F.lit(canary)))
-    return dedup_latest(p, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in PING_TIE_BREAK])
+    return dedup_latest(p, [F.col(k) for k in PING_DEDUP_KEYS], [F.col("metadata.timestamp")], [F.col(c) for c in tie_break])
 
 
 def clients_daily(
@@ -134,7 +138,8 @@ def clients_daily(
     Pings are deduplicated on the id as sent, then ids are lower-cased, so pings sent
     as 'A' and 'a' merge and all count.
     """
-    p = kept_pings(pings, start, end, canary)
+    # Copies that differ in experiments alone give the same rollup, so that column isn't read.
+    p = kept_pings(pings, start, end, canary, [c for c in PING_TIE_BREAK if c != "experiments"])
     flat = p.select(
         F.col("submission_date_s3").alias("submission_date"),
         F.lower(F.col("client_id")).alias("client_id"),

@@ -24,7 +24,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, schema: str | None =
 
 def read_typed(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Files of any supported format (parquet, orc, json lines, csv) read with a declared
-    schema. Readers do not enforce NOT NULL; check required fields with :func:`split_required`."""
+    schema. Readers do not enforce NOT NULL; check required fields with :func:`write_checked`."""
     if fmt not in ("parquet", "orc", "json", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
     reader = spark.read.schema(ddl).format(fmt)
@@ -40,17 +40,6 @@ def missing_fields(fields: Sequence[str]) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields]))
 
 
-def split_required(df: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows with every required field, rows missing one plus a ``missing_fields`` list).
-
-    A NULL parent struct makes its nested fields missing too.
-    """
-    tagged = df.withColumn("missing_fields", missing_fields(fields))
-    good = tagged.where(F.size("missing_fields") == 0).drop("missing_fields")
-    bad = tagged.where(F.size("missing_fields") > 0)
-    return good, bad
-
-
 def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -97,6 +86,42 @@ def write_days(df: DataFrame, root: str, day_col: str, days: Iterable[dt.date])
         empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day_col}={day.isoformat()}")
 
 
+#: Partition column of a checked table, and its values for rows with and without every required field.
+CHECKED, COMPLETE, QUARANTINED = "checked", "complete", "quarantined"
+
+
+def write_checked(df: DataFrame, required: Sequence[str], root: str, day_col: str) -> None:
+    """Store a loaded table by day, rows that miss a required field apart from the others.
+
+    Both go below ``root`` in one write, which reads the input once: complete rows to ``checked=complete``,
+    the rest to ``checked=quarantined`` with the names of their missing fields in ``missing_fields``. Loading
+    a day again replaces what either holds for that day, also with nothing; other days stay.
+    """
+    spark = df.sparkSession
+    before = {kind: stored_days(spark, f"{root}/{CHECKED}={kind}", day_col) for kind in (COMPLETE, QUARANTINED)}
+    missing = missing_fields(required)
+    rows = df.withColumn("missing_fields", F.when(F.size(missing) > 0, missing))
+    rows = rows.withColumn(CHECKED, F.when(F.col("missing_fields").isNull(), COMPLETE).otherwise(QUARANTINED))
+    seen = Observation(f"checked_{uuid.uuid4().hex}")
+    rows = rows.observe(seen, *[
+        F.collect_set(F.when(F.col(CHECKED) == kind, F.col(day_col))).alias(kind) for kind in before  # one value per day
+    ])
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(CHECKED, day_col).parquet(root)
+    now = {kind: set(seen.get[kind] or []) for kind in before}
+    empty = spark.createDataFrame([], rows.drop(CHECKED).schema)
+    for kind, days in before.items():
+        for day in sorted((days & set().union(*now.values())) - now[kind]):
+            write_day(empty, f"{root}/{CHECKED}={kind}", day_col, day)
+
+
+def read_checked(spark: SparkSession, root: str, ddl: str, kind: str = COMPLETE) -> DataFrame:
+    """Complete or quarantined rows of a table stored by :func:`write_checked`, columns in schema order."""
+    folder = f"{root}/{CHECKED}={kind}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).option("basePath", folder).parquet(folder).select(*schemas.column_names(ddl))
+
+
 def _mark_committed(spark: SparkSession, folders: Iterable[str]) -> None:
     """Leave a ``_SUCCESS`` marker in partition folders whose write has committed, as a
     single-day write does, so day-by-day jobs can continue from days written in bulk."""
@@ -176,6 +201,11 @@ def stored_days(spark: SparkSession, root: str, day_col: str, committed_only: bo
     return out
 
 
+def is_stored(spark: SparkSession, root: str, day_col: str, day: dt.date) -> bool:
+    """Whether ``day`` is stored and committed below ``root``, looking at that partition only."""
+    return path_exists(spark, f"{root.rstrip('/')}/{day_col}={day.isoformat()}/_SUCCESS")
+
+
 def day_span(df: DataFrame, day: Column) -> tuple[dt.date, dt.date]:
     """First and last day of a table (one small aggregate)."""
     row = df.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sightline.jobs import accounts, accounts_sql, desktop, desktop_sql, loads, mobile, mobile_sql, reports, reports_sql
-from sightline.jobs import stateful
+from sightline.jobs import stateful, store
 from sightline.streaming import jobs as streaming
 from tests.conftest import assert_matches_sql
 
@@ -51,6 +51,17 @@ CASES = [
 ]
 
 STORING_CASES = [
+    (loads.account_export_load, accounts_sql.EXPORT_LOAD_SQL),
+    (store.mobile_clients_daily, mobile_sql.CLIENTS_DAILY_SQL),
+    (store.mobile_last_seen_backfill, mobile_sql.LAST_SEEN_SQL),
+    (store.mobile_mau_raw, mobile_sql.MAU_BY_DIMENSIONS_SQL),
+    (store.desktop_last_seen_backfill, desktop_sql.LAST_SEEN_SQL),
+    (store.desktop_mau_by_dimensions, desktop_sql.MAU_BY_DIMENSIONS_SQL),
+    (store.account_users_daily, accounts_sql.USERS_DAILY_SQL),
+    (store.account_last_seen_backfill, accounts_sql.LAST_SEEN_SQL),
+    (store.export_users_daily, accounts_sql.EXPORT_USERS_DAILY_SQL),
+    (store.export_last_seen_backfill, accounts_sql.EXPORT_LAST_SEEN_SQL),
+    (store.account_mau_raw, accounts_sql.MAU_RAW_SQL),
     (loads.account_logs_load, accounts_sql.LOGS_LOAD_SQL),
     (loads.desktop_daily_load, desktop_sql.DAILY_LOAD_SQL),
     (loads.mobile_pings_load, mobile_sql.PINGS_LOAD_SQL),

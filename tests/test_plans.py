@@ -4,6 +4,7 @@ and aggregates combine partially before the shuffle."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from sightline.jobs import accounts, desktop, mobile
 from sightline.plans import mobile as mobile_plan
@@ -64,3 +65,18 @@ def test_cells_do_not_expand_entities(spark, tiny):
     # the span expansion (Generate) sits above a partial count, not directly on client rows
     below_generate = tree.split("Generate")[1]
     assert "HashAggregate" in below_generate.split("Window")[0]
+
+
+def test_account_totals_build_each_rollup_once(spark, tiny):
+    # the range of days comes from the events, so only the export and the live rollup are planned and run
+    spark.sparkContext.setJobGroup("totals", "plan of the account totals")
+    df = accounts.account_mau_total(spark, tiny)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("totals")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 4  # one small aggregate (up to two jobs) per source
+    assert plan_of(df).split("\n\n")[0].count("Window") == 2
+
+
+def test_mobile_cells_compute_only_their_dimensions(spark, tiny):
+    plan = plan_of(mobile.mobile_mau_by_product(spark, tiny))
+    assert set(re.findall(r"\(_col#\d+ = (\d+)\)", plan)) == set("012345")

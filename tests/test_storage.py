@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sightline.jobs import desktop, loads, stateful
 from sightline.jobs.runner import MissingStateError, run_days
 from sightline.sources import schemas
-from sightline.sources.tables import read_days, stored_days, write_day, write_days
+from sightline.sources.tables import QUARANTINED, read_checked, read_days, stored_days, write_checked, write_day, write_days
 from tests.conftest import rows_of
 
 DDL = "submission_date date, k string, v long"
@@ -80,12 +80,11 @@ def test_load_quarantines_rows_missing_required_fields(spark, request, which, sc
     data = request.getfixturevalue(which)
     loaded = loads.desktop_daily_load(spark, data, out_dir=scratch)
     raw = spark.read.parquet(f"{data}/desktop_clients_daily.parquet")
-    quarantine = spark.read.schema(schemas.DESKTOP_CLIENTS_DAILY + ", missing_fields array<string>, _day date").parquet(
-        f"{scratch}/quarantine/desktop_clients_daily"
-    )
+    ddl = schemas.DESKTOP_CLIENTS_DAILY + ", missing_fields array<string>"
+    quarantine = read_checked(spark, f"{scratch}/desktop_clients_daily", ddl, QUARANTINED)
     assert loaded.count() + quarantine.count() == raw.count()
     assert loaded.where(F.col("attribution.source").isNull() | F.col("client_id").isNull()).count() == 0
-    assert quarantine.where(F.size("missing_fields") == 0).count() == 0
+    assert quarantine.where("missing_fields is null or size(missing_fields) = 0").count() == 0
     assert loaded.columns == schemas.column_names(schemas.DESKTOP_CLIENTS_DAILY)
 
 
@@ -139,6 +138,58 @@ def test_reloading_a_day_replaces_rows_and_quarantine(spark, tiny, scratch):
     for step, rows, want in (("a", good, (n, 0)), ("b", bad, (0, n)), ("c", good, (n, 0))):
         rows.write.parquet(f"{scratch}/{step}/desktop_clients_daily.parquet")
         kept = loads.load_desktop(spark, f"{scratch}/{step}", f"{scratch}/out").count()
-        held = f"{scratch}/out/quarantine/desktop_clients_daily"
-        lost = spark.read.schema("client_id string, _day date").parquet(held).count()
+        lost = read_checked(spark, f"{scratch}/out/desktop_clients_daily", "client_id string", QUARANTINED).count()
         assert (kept, lost) == want
+
+
+def test_a_load_reads_its_input_once(spark, tiny, scratch):
+    """Rows to keep and rows to quarantine are written by one Spark job."""
+    name = "desktop_clients_daily"
+    spark.sparkContext.setJobGroup("one-load", "load of the desktop table")
+    write_checked(loads.read_input(spark, tiny, name), schemas.REQUIRED_FIELDS[name], f"{scratch}/t", "submission_date_s3")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-load")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+
+
+def test_export_load_keeps_copies_and_quarantines_rows_without_a_time(spark, scratch):
+    """Rows made up for the test: a copy, nulls where they are allowed, and missing days and times."""
+    day, time = dt.date(2019, 2, 1), dt.datetime(2019, 2, 3, 4)
+    rows = [("a", "France", "login", day, time)] * 2 + [(None, None, None, day, time)]
+    bad = [("b", None, "login", None, time), ("c", None, "login", day, None), ("d", None, None, None, None)]
+    spark.createDataFrame(rows + bad, schemas.ACCOUNT_EVENT_EXPORT).write.parquet(f"{scratch}/in/account_event_export.parquet")
+    loaded = loads.account_export_load(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
+    assert sorted(map(repr, map(tuple, loaded.collect()))) == sorted(map(repr, rows))
+    root = f"{scratch}/out/account_event_export"
+    held = read_checked(spark, root, "user_id string, missing_fields array<string>", QUARANTINED).collect()
+    assert {r["user_id"]: r["missing_fields"] for r in held} == {
+        "b": ["event_date"], "c": ["event_time"], "d": ["event_date", "event_time"]
+    }
+
+
+def test_steps_continue_from_tables_that_other_jobs_stored(spark, tiny, scratch):
+    """The state of the day before is replaced by one client made up for the test: a step that reads it must carry that client."""
+    from sightline.jobs import store
+
+    day, before = dt.date(2019, 1, 20), dt.date(2019, 1, 19)
+    for step, backfill, table, ddl, who in (
+        (stateful.desktop_last_seen_step, store.desktop_last_seen_backfill, "desktop_last_seen", schemas.DESKTOP_LAST_SEEN, "client_id"),
+        (stateful.account_last_seen_step, store.account_last_seen_backfill, "account_last_seen", schemas.ACCOUNT_LAST_SEEN, "user_id"),
+    ):
+        day, before = (day, before) if who == "client_id" else (dt.date(2019, 3, 20), dt.date(2019, 3, 19))
+        want = backfill(spark, tiny, day, day, out_dir=f"{scratch}/whole")
+        backfill(spark, tiny, before, before, out_dir=scratch)
+        assert rows_of(step(spark, tiny, day, out_dir=scratch)).equals(rows_of(want))
+        state = read_days(spark, f"{scratch}/{table}", ddl, "submission_date", before, before)
+        write_day(state.limit(1).withColumn(who, F.lit("only-stored")), f"{scratch}/mark", "submission_date", before)
+        write_day(read_days(spark, f"{scratch}/mark", ddl, "submission_date", before, before), f"{scratch}/{table}", "submission_date", before)
+        assert step(spark, tiny, day, out_dir=scratch).where(F.col(who) == "only-stored").count() == 1
+
+
+def test_stored_plus_live_reads_stored_days(spark, tiny, scratch):
+    newest = dt.date(2017, 2, 5)
+    whole = rows_of(stateful.stored_plus_live_totals(spark, tiny, newest, out_dir=scratch))
+    root = f"{scratch}/mobile_mau_raw"
+    write_day(spark.createDataFrame([], schemas.MOBILE_MAU_RAW), root, "submission_date", dt.date(2017, 2, 1))
+    again = rows_of(stateful.stored_plus_live_totals(spark, tiny, newest, out_dir=scratch))
+    assert again.equals(whole[whole["submission_date"] != "2017-02-01"].reset_index(drop=True))
