@@ -69,6 +69,7 @@ def leaf_budgets(
     The mix has ``share`` of all tokens there are; a leaf can give its tokens up to ``epochs`` times.
     Going down the tree, a node's budget is divided among its children by weight, and what a subtree
     cannot fill goes to its siblings; only what all siblings lack is left to the parent's siblings.
+    A weight of 0 switches a node and all below it off.
     """
     weights = weights or {}
     room = (F.col("tokens") * float(epochs)).alias("room")
@@ -82,8 +83,8 @@ def leaf_budgets(
             nodes = nodes.join(budgets, list(above))
         else:
             nodes = nodes.withColumn("budget", F.sum("room").over(everything) * (share / epochs))
-        budgets = _share(nodes, above or [F.lit(0)], level)
-    return leaves.join(budgets, list(LEVELS))
+        budgets = _share(nodes.where("weight > 0"), above or [F.lit(0)], level)
+    return leaves.join(budgets, list(LEVELS), "left").fillna(0.0, ["budget"])
 
 
 def mix_sources(
@@ -148,8 +149,8 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of the mix with the columns of ``docs``, each as often as it is in the mix."""
     mixed = mix_sources(docs, **options).where("_copies > 0")
-    copies = mixed.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
-    return copies.select(*[F.col(f"`{name}`") for name in docs.columns])
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    return mixed.select(F.explode(F.array_repeat(row, F.col("_copies"))).alias("row")).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ KNOWN = {
 #: Too common to report alone: a login, a mixed token of letters and digits, an address of a service.
 WEAK = {
     "login": (r"""\b(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]+""", 0, 8, "identifier"),
-    "key": (r"\b(?=[A-Za-z+/_]*[0-9])(?=[a-z0-9+/_]*[A-Z])(?=[A-Z0-9+/_]*[a-z])[A-Za-z0-9+/_]{16,}", 0, 16, "secret"),
+    "key": (r"\b[A-Za-z0-9+/_]{16,}", 0, 16, "secret"),  # counts only if it is MIXED
     "endpoint": (r"""\b[a-z][a-z0-9+]*://[^\s"'<>]+""", 0, 8, "endpoint"),
 }
 KINDS = KNOWN | WEAK
+#: What a key must hold. Tested on matches, as a lookahead would read on through long runs from each of their words.
+MIXED = ("[0-9]", "[A-Z]", "[a-z]")
 
 #: Parts of one credential begin within this many characters of each other.
 SCOPE = 300
@@ -31,6 +33,8 @@ def _matches(kind: str) -> Column:
     """Leftmost non-overlapping matches, each with the length of the text between it and the one before."""
     pattern, group, _, _ = KINDS[kind]
     hits, sized = (F.regexp_extract_all("text", F.lit(pattern), F.lit(g)) for g in (0, group))
+    if kind == "key":
+        sized = F.transform(sized, lambda own: F.when(own.rlike(MIXED[0]) & own.rlike(MIXED[1]) & own.rlike(MIXED[2]), own).otherwise(""))
     parts = F.zip_with(
         F.zip_with(F.split("text", pattern, -1), hits, lambda gap, hit: F.struct(F.char_length(gap).alias("gap"), F.char_length(hit).alias("length"))),
         sized, lambda part, own: F.struct(F.lit(kind).alias("kind"), part["gap"].alias("gap"), part["length"].alias("length"), F.char_length(own).alias("sized")),

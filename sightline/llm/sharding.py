@@ -66,28 +66,30 @@ def rebalance(sizes: Mapping[int, int], shards: int, current: Mapping[int, int]
 def slot_map(docs: DataFrame, shards: int = 16, slots: int = SLOTS, previous: DataFrame | None = None) -> DataFrame:
     """The next version of the slot-to-shard map: ``version, slot, shard, bytes, first``.
 
-    ``first`` is the position of the slot's first record in its shard. Only one row per slot
-    (at most ``slots``) reaches the driver. ``previous`` is the map in force, if there is one.
+    Every slot has a shard, also one without records yet, so the map can place records that come later.
+    ``first`` is the position of the slot's first record in its shard. One row per slot reaches the
+    driver. ``previous`` is the map in force, if there is one: its slots move only as far as needed.
     """
     spark = docs.sparkSession
     totals = docs.select(virtual_slot(slots).alias("slot"), text_bytes().alias("size")).groupBy("slot").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("records")
     ).collect()
     old = previous.collect() if previous is not None else []
-    placed = rebalance({r["slot"]: r["bytes"] for r in totals}, shards, {r["slot"]: r["shard"] for r in old})
+    held = {r["slot"]: (r["bytes"], r["records"]) for r in totals}
+    held = {slot: held.get(slot, (0, 0)) for slot in range(slots)}
+    placed = rebalance({slot: size for slot, (size, _) in held.items()}, shards, {r["slot"]: r["shard"] for r in old})
     rows, used = [], [0] * shards
     version = max((r["version"] for r in old), default=0) + 1
-    for r in sorted(totals, key=lambda r: r["slot"]):
-        shard = placed[r["slot"]]
-        rows.append((version, r["slot"], shard, r["bytes"], used[shard]))
-        used[shard] += r["records"]
+    for slot, (size, records) in held.items():
+        rows.append((version, slot, placed[slot], size, used[placed[slot]]))
+        used[placed[slot]] += records
     return spark.createDataFrame(rows, MAP_SCHEMA)
 
 
 def assign_shards(docs: DataFrame, placed: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, position`` for every record, by a slot map of these records.
+    """``doc_id, size, text_crc32, shard, position`` for every record, by a slot map.
 
-    ``position`` counts the shard's records from 0 without gaps, slot after slot. Records are
+    If the map was made of these records, ``position`` counts the shard's records from 0 without gaps, slot after slot. Records are
     numbered within their slot, so no task sorts a whole shard. Null texts count as
     empty (size 1, checksum 0); null ids are records like others; repeated rows are placed one after the other.
     Other columns are ignored, and an empty table gives no rows.
@@ -110,10 +112,14 @@ def with_shards(docs: DataFrame, placed: DataFrame, slots: int = SLOTS) -> DataF
     return rows.join(F.broadcast(placed.select("slot", "shard")), "slot").select("_row.*", "shard")
 
 
-def document_shards(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:
-    """All documents in shards of near-equal bytes, each at its position in the shard."""
+def document_shards(
+    spark: SparkSession, sf_dir: str, shards: int = 16, previous: DataFrame | None = None
+) -> DataFrame:
+    """All documents in shards of near-equal bytes, each at its position in the shard.
+
+    With the map of an earlier run as ``previous``, records stay where they were as far as balance allows."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    placed = stored(slot_map(docs, shards), "slot-map")
+    placed = stored(slot_map(docs, shards, previous=previous), "slot-map")
     return assign_shards(docs, placed).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),

@@ -34,7 +34,10 @@ THREATS = (
     "kill hurt destroy beat burn hang shoot stab töten umbringen verletzen schlagen "
     "tuer frapper détruire brûler matar golpear destruir quemar"
 )
-NEGATIONS = "not no never nobody none nicht kein keine nie ne pas jamais aucun nunca jamás ningún ninguna"
+NEGATIONS = (
+    "not no never nobody none isn't aren't wasn't weren't don't doesn't didn't won't wouldn't can't cannot "
+    "nicht kein keine nie ne pas jamais aucun nunca jamás ningún ninguna"
+)
 REPORTS = "said says wrote writes called claims quoted sagte schrieb nannte dit écrit appelle dijo dice escribió llamó"
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "ITYNR"
@@ -44,14 +47,15 @@ KINDS = [(core, aimed, hedge) for core in (INSULT, THREAT) for aimed in (False,
 #: Log-odds that the learned weights are drawn towards, in the order of KINDS.
 PRIOR = [2.5, 0.5, 0.5, 3.0, 0.5, 0.5, 0.0, 0.0, 0.0, 0.5, 0.0, 0.0]
 
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+#: A colon after a reporting word opens what is reported, in the same clause.
+_CLAUSE_END = re.compile(r"[.!?;\n]|" + "".join(rf"(?<!\b{word})" for word in REPORTS.split()) + ":")
 _WORDS = re.compile(r"[^\W\d_]{4,}")
 
 
 def lexical_transducer(insults: Iterable[str]) -> Callable[[str], Iterator[tuple[int, str]]]:
     """Text to the positions and symbols of its grammar words; an insult is a stem with any ending."""
     classes = [(INSULT, "|".join(re.escape(stem) for stem in sorted(insults)) or r"(?!)", r"\w*")]
-    classes += [(symbol, words.replace(" ", "|"), r"\b") for symbol, words in
+    classes += [(symbol, words.replace(" ", "|").replace("'", "['’]"), r"\b") for symbol, words in
                 ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS))]
     core = re.compile(r"\b(?:" + "|".join(f"(?P<{s}>(?:{w}){end})" for s, w, end in classes[:2]) + ")")
     rest = re.compile(r"\b(?:" + "|".join(f"(?P<{s}>(?:{w}){end})" for s, w, end in classes) + ")")
