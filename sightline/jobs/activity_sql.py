@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sightline.constants import CANARY_CLIENT_ID
 from sightline.jobs import accounts_sql, desktop_sql, mobile_sql
 
 _ENGAGED = "scalar_parent_browser_engagement_total_uri_count_sum >= 5"
@@ -106,3 +107,33 @@ connected AS (SELECT DISTINCT s.id FROM signups s JOIN confirmed c ON c.id = s.i
 SELECT s.d AS signup_date, count(*)::BIGINT AS signups, count(c.id)::BIGINT AS confirmed, count(n.id)::BIGINT AS connected
 FROM signups s LEFT JOIN confirmed c ON c.id = s.id LEFT JOIN connected n ON n.id = s.id
 WHERE s.d <= (SELECT max(d) - 27 FROM e) GROUP BY 1"""
+
+# Distinct actives of each family for every range of days.
+ACTIVE_IDS_BY_DATE_RANGE_SQL = f"""WITH days AS (
+  SELECT DISTINCT 'desktop' AS family, submission_date_s3 AS d, client_id AS id FROM desktop_clients_daily
+  UNION ALL SELECT DISTINCT 'mobile', submission_date_s3, lower(client_id) FROM mobile_core_pings
+    WHERE lower(client_id) <> '{CANARY_CLIENT_ID}'
+  UNION ALL SELECT 'account', submission_date, user_id FROM ({accounts_sql.USERS_DAILY_SQL})),
+spans AS (SELECT family, unnest(range(min(d), max(d) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS d FROM days GROUP BY 1)
+SELECT f.family, f.d AS first_day, l.d AS last_day, count(DISTINCT id)::BIGINT AS active_ids
+FROM spans f JOIN spans l ON f.family = l.family AND f.d <= l.d
+LEFT JOIN days ON days.family = f.family AND days.d BETWEEN f.d AND l.d GROUP BY 1, 2, 3"""
+
+# Active days in the 28 days from enrolment by experiment branch, against the control branch.
+MOBILE_EXPERIMENT_RESULTS_SQL = f"""WITH pings AS (
+  SELECT row_number() OVER () AS ping, lower(client_id) AS id, submission_date_s3 AS d, metadata.timestamp AS ts, experiments.key_value AS kv
+  FROM mobile_core_pings WHERE lower(client_id) <> '{CANARY_CLIENT_ID}'),
+entries AS (
+  SELECT ping, id, d, ts, kv[i].key AS experiment, kv[i].value AS branch, i
+  FROM (SELECT *, unnest(range(1, len(kv) + 1)) AS i FROM pings) WHERE kv[i].key IS NOT NULL
+  QUALIFY i = min(i) OVER (PARTITION BY ping, kv[i].key)),
+enrolled AS (SELECT * FROM entries WHERE branch IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, experiment ORDER BY d, ts NULLS LAST, branch) = 1),
+active AS (
+  SELECT e.id, experiment, branch, count(DISTINCT p.d) AS n FROM enrolled e JOIN pings p ON p.id = e.id AND p.d BETWEEN e.d AND e.d + 27
+  WHERE e.d <= (SELECT max(submission_date_s3) - 27 FROM mobile_core_pings) GROUP BY 1, 2, 3),
+results AS (SELECT experiment, branch, count(*)::BIGINT AS clients, avg(n) AS mean_active_days, stddev_samp(n) AS sd_active_days FROM active GROUP BY 1, 2)
+SELECT r.*, r.mean_active_days - c.mean_active_days AS effect,
+  r.mean_active_days - c.mean_active_days - 1.96 * sqrt(r.sd_active_days ** 2 / r.clients + c.sd_active_days ** 2 / c.clients) AS effect_low,
+  r.mean_active_days - c.mean_active_days + 1.96 * sqrt(r.sd_active_days ** 2 / r.clients + c.sd_active_days ** 2 / c.clients) AS effect_high
+FROM results r LEFT JOIN results c ON c.experiment = r.experiment AND c.branch = 'control' AND r.branch <> 'control'"""

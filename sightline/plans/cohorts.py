@@ -98,3 +98,47 @@ def signup_funnel(events: DataFrame, start: dt.date, end: dt.date, days: int = W
     return accounts.groupBy("signup_date").agg(
         F.count(F.lit(1)).alias("signups"), F.count("confirmation").alias("confirmed"), F.count("connection").alias("connected")
     )
+
+
+def _habits(id_days: DataFrame, day: dt.date, window: int) -> DataFrame:
+    """Each id seen in the ``window`` days up to ``day``: days since then, and how regularly it was active."""
+    seen = id_days.where(F.col("day").between(day - dt.timedelta(days=window - 1), day)).groupBy("id").agg(
+        F.max("day").alias("last"), F.min("day").alias("first"), F.count(F.lit(1)).alias("active_days")
+    )
+    return seen.select(
+        "id", F.datediff(F.lit(day), "last").cast("bigint").alias("days_since_seen"),
+        F.floor(F.log2(F.col("active_days"))).alias("regularity"), (F.datediff("last", "first") < window // 4).alias("recent"),
+    )
+
+
+def return_scores(id_days: DataFrame, day: dt.date, window: int = WINDOW_DAYS, trust: float = 20.0) -> DataFrame:
+    """Per id seen in the ``window`` days up to ``day``: the probability that it is active again in the
+    next ``window`` days, and whether it ``returned`` in them.
+
+    The probability is the share of ids with the same habits that returned in the window that ends on ``day``, judged
+    by what was known before it. Groups of habits are drawn towards the share of all ids that were last seen as
+    long ago, and those towards the share of all, each with the weight of ``trust`` ids. ``id_days`` holds
+    ``id`` and ``day`` without repeats; rows after ``day`` serve ``returned`` alone.
+    """
+
+    def with_outcome(known: dt.date) -> DataFrame:
+        later = id_days.where((F.col("day") > F.lit(known)) & (F.col("day") <= F.lit(known + dt.timedelta(days=window))))
+        later = later.select("id", F.lit(True).alias("returned")).distinct()
+        return _habits(id_days, known, window).join(later, "id", "left").fillna(False, ["returned"])
+
+    habits = ["days_since_seen", "regularity", "recent"]
+    learned = with_outcome(day - dt.timedelta(days=window)).groupBy(*habits).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("returned").alias("back")
+    )
+    same_age, everyone = Window.partitionBy("days_since_seen"), Window.partitionBy(F.lit(0))  # over groups of habits
+
+    def share(over, prior):
+        return (F.sum("back").over(over) + trust * prior) / (F.sum("n").over(over) + trust)
+
+    by_age = share(same_age, share(everyone, F.lit(0.5)))
+    rates = learned.select(*habits, ((F.col("back") + trust * by_age) / (F.col("n") + trust)).alias("score"), by_age.alias("by_age"), share(everyone, F.lit(0.5)).alias("overall"))
+    ages = rates.groupBy("days_since_seen").agg(F.max("by_age").alias("by_age"))
+    overall = rates.agg(F.max("overall")).first()[0]
+    scored = with_outcome(day).join(rates.select(*habits, "score"), habits, "left").join(ages, "days_since_seen", "left")
+    score = F.coalesce("score", "by_age", F.lit(0.5 if overall is None else overall))
+    return scored.select("id", "days_since_seen", "returned", score.alias("score"))

@@ -151,3 +151,22 @@ def state_overlap(
         start,
         end,
     )
+
+
+def active_by_range(id_days: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``first_day, last_day, active_ids`` for every range of days within ``[start, end]``: how many
+    ids have an active day in it.
+
+    An id counts for a range through its first active day there, which is the one whose previous active day
+    lies before the range. So it is enough to count the ids by pairs of successive active days.
+    """
+    order = Window.partitionBy("id").orderBy("day")
+    pairs = id_days.select("day", F.lag("day").over(order).alias("before")).groupBy("before", "day").agg(F.count(F.lit(1)).alias("n"))
+    starts = F.sequence(F.coalesce(F.date_add("before", 1), F.lit(start)), F.col("day"))
+    first_seen = pairs.select(F.explode(starts).alias("first_day"), F.col("day").alias("last_day"), "n")
+    days = F.explode(F.sequence(F.lit(start), F.lit(end)))
+    ranges = id_days.sparkSession.range(1).select(days.alias("first_day"))
+    ranges = ranges.select("first_day", F.explode(F.sequence(F.col("first_day"), F.lit(end))).alias("last_day"), F.lit(0).cast("bigint").alias("n"))
+    counts = first_seen.union(ranges).groupBy("first_day", "last_day").agg(F.sum("n").alias("n"))
+    up_to = Window.partitionBy("first_day").orderBy("last_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select("first_day", "last_day", F.sum("n").over(up_to).alias("active_ids"))

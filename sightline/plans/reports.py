@@ -70,6 +70,38 @@ def experiment_enrollment(kept: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("client_id").alias("clients"))
 
 
+def experiment_results(
+    pings: DataFrame, last_start: dt.date, window: int = WINDOW_DAYS, control: str = "control", z: float = 1.96
+) -> DataFrame:
+    """Active days of each experiment branch's clients, and the difference from the control branch.
+
+    A client belongs to the branch of its earliest ping that names one (equal times: the smaller name) and
+    is followed for ``window`` days from that ping's day; later starts than ``last_start`` are left out. The
+    interval is that of a difference of two means. ``pings`` has lower-case client ids.
+    """
+    day = F.col("submission_date_s3")
+    named = pings.select("client_id", day.alias("day"), F.col("metadata.timestamp").alias("ts"), F.explode(
+        first_entry_per_key(F.col("experiments.key_value"))
+    ).alias("e")).where("e.value is not null")
+    earliest = F.min(F.struct("day", F.col("ts").isNull().alias("untimed"), "ts", F.col("e.value").alias("branch")))
+    enrolled = named.groupBy("client_id", F.col("e.key").alias("experiment")).agg(earliest.alias("first"))
+    enrolled = enrolled.where(F.col("first.day") <= F.lit(last_start))
+    days = pings.select("client_id", day.alias("day")).distinct()
+    in_time = F.col("day").between(F.col("first.day"), F.date_add("first.day", window - 1))
+    active = enrolled.join(days, "client_id").where(in_time).groupBy("client_id", "experiment", F.col("first.branch").alias("branch")).agg(
+        F.count(F.lit(1)).alias("active_days")
+    )
+    results = active.groupBy("experiment", "branch").agg(
+        F.count(F.lit(1)).alias("clients"), F.avg("active_days").alias("mean_active_days"), F.stddev_samp("active_days").alias("sd_active_days")
+    )
+    same = Window.partitionBy("experiment")  # one row per branch
+    is_control = F.col("branch") == control
+    own_error = F.col("sd_active_days") ** 2 / F.col("clients")
+    results = results.withColumn("effect", F.when(~is_control, F.col("mean_active_days") - F.max(F.when(is_control, F.col("mean_active_days"))).over(same)))
+    half = z * F.sqrt(own_error + F.max(F.when(is_control, own_error)).over(same))
+    return results.select("*", (F.col("effect") - half).alias("effect_low"), (F.col("effect") + half).alias("effect_high"))
+
+
 def ping_rejects(pings: DataFrame, canary: str = CANARY_CLIENT_ID) -> DataFrame:
     """Per day and cleaning rule, how many pings or values the daily rollup leaves out.
 

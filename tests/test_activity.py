@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.jobs import activity, activity_sql, desktop
 from sightline.operators.spans import counts_by_day
-from sightline.plans import presence
+from sightline.plans import cohorts, presence
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     (activity.desktop_engaged_retention, activity_sql.DESKTOP_ENGAGED_RETENTION_SQL),
     (activity.mobile_new_profiles_daily, activity_sql.MOBILE_NEW_PROFILES_DAILY_SQL),
     (activity.account_signup_funnel, activity_sql.ACCOUNT_SIGNUP_FUNNEL_SQL),
+    (activity.active_ids_by_date_range, activity_sql.ACTIVE_IDS_BY_DATE_RANGE_SQL),
+    (activity.mobile_experiment_results, activity_sql.MOBILE_EXPERIMENT_RESULTS_SQL),
 ]
 
 
@@ -77,3 +79,16 @@ def test_laws_of_flows_and_active_days(spark, odd):
     for r in activity.active_user_flows(spark, odd).orderBy("family", "submission_date").collect():
         assert r["mau"] == before.get(r["family"], 0) + r["new_ids"] + r["returned_ids"] - r["lost_ids"]
         before[r["family"]] = r["mau"]
+
+
+def test_return_scores_are_learned_from_the_past_alone(spark, small):
+    day = dt.date(2019, 1, 31)
+    id_days = activity.desktop_days(spark, small)
+    scored = {r["id"]: r for r in cohorts.return_scores(id_days, day).collect()}
+    blind = cohorts.return_scores(id_days.where(F.col("day") <= F.lit(day)).repartition(5), day).collect()
+    assert {r["id"]: round(r["score"], 9) for r in blind} == {k: round(r["score"], 9) for k, r in scored.items()}
+    assert not any(r["returned"] for r in blind)
+    share = sum(r["returned"] for r in scored.values()) / len(scored)
+    error = sum((r["score"] - r["returned"]) ** 2 for r in scored.values()) / len(scored)
+    assert 0 < share < 1 and error < 0.9 * share * (1 - share)
+    assert cohorts.return_scores(id_days.limit(0), day).collect() == []
