@@ -48,7 +48,7 @@ KINDS = [(core, aimed, hedge) for core in (INSULT, THREAT) for aimed in (False,
 PRIOR = [2.5, 0.5, 0.5, 3.0, 0.5, 0.5, 0.0, 0.0, 0.0, 0.5, 0.0, 0.0]
 
 #: A colon after a reporting word opens what is reported, in the same clause.
-_CLAUSE_END = re.compile(r"[.!?;\n]|" + "".join(rf"(?<!\b{word})" for word in REPORTS.split()) + ":")
+_CLAUSE_END = re.compile(r"[.!?;\n]|:" + "".join(rf"(?<!\b{word}:)" for word in REPORTS.split()))
 _WORDS = re.compile(r"[^\W\d_]{4,}")
 
 
