@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.storage import read_table, stored
+from sightline.llm.storage import discard, read_table, stored
 from sightline.llm.suffix_array import suffix_array
 from sightline.llm.words import SLICE_BYTES, mix64
 
@@ -248,16 +248,17 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
     enough = F.coalesce(F.octet_length("text"), F.lit(0)) >= length
     long, short = texts.where(enough), texts.where(~enough)
-    found = stored(long.select("doc", "text").mapInArrow(_stretches(length), STRETCHES), "repeat-stretches")
+    stretches = stored(long.select("doc", "text").mapInArrow(_stretches(length), STRETCHES), "repeat-stretches")
 
     several = F.min("stretch") != F.max("stretch")
-    anchors = found.groupBy("anchor").agg(F.sum("copies").alias("n"), several.alias("several")).where("n > 1")
+    anchors = stretches.groupBy("anchor").agg(F.sum("copies").alias("n"), several.alias("several")).where("n > 1")
     same = Window.partitionBy("anchor", "stretch")  # at most one row per block
-    found = found.join(anchors.select("anchor", "several"), "anchor").select(
+    found = stretches.join(anchors.select("anchor", "several"), "anchor").select(
         "places", "several", F.sum("copies").over(same).alias("copies"),
         F.row_number().over(same.orderBy(F.col("places")[0])).alias("number"),
     )
     found = stored(found.where("several or copies > 1"), "repeat-candidates")
+    discard(stretches)
 
     place = F.col("places")[0]
     single = found.where("several and number = 1").select(
