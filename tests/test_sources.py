@@ -7,7 +7,14 @@ import datetime as dt
 import pytest
 
 from sightline.jobs.views import register_views
-from sightline.sources.tables import read_typed, split_required
+from sightline.sources.tables import COMPLETE, QUARANTINED, read_checked, read_typed, write_checked
+
+def split(df, required, root):
+    """Complete and quarantined rows, as stored and read back."""
+    write_checked(df, required, root, "day")
+    ddl = "day date, id string, n bigint, missing_fields array<string>"
+    return (read_checked(df.sparkSession, root, ddl, kind) for kind in (COMPLETE, QUARANTINED))
+
 
 DDL = "day date, id string, n bigint, attrs struct<source:string>"
 
@@ -17,7 +24,7 @@ def test_read_typed_formats_and_required_fields(spark, scratch, fmt):
     rows = [(dt.date(2019, 1, 1), "a", 1, ("x",)), (dt.date(2019, 1, 1), None, 2, ("y",)), (None, "c", None, None)]
     spark.createDataFrame(rows, DDL).write.format(fmt).save(f"{scratch}/{fmt}")
     df = read_typed(spark, f"{scratch}/{fmt}", DDL, fmt)
-    good, bad = split_required(df, ["day", "id", "attrs.source"])
+    good, bad = split(df, ["day", "id", "attrs.source"], f"{scratch}/checked")
     assert good.count() == 1
     missing = sorted(tuple(r.missing_fields) for r in bad.collect())
     assert missing == [("day", "attrs.source"), ("id",)]
@@ -29,7 +36,7 @@ def test_read_typed_csv(spark, scratch):
     with open(path, "w") as f:
         f.write("day,id,n\n2019-01-01,a,1\n,b,\n")
     df = read_typed(spark, path, "day date, id string, n bigint", "csv")
-    good, bad = split_required(df, ["day"])
+    good, bad = split(df, ["day"], f"{scratch}/checked")
     assert good.count() == 1 and bad.count() == 1
 
 
