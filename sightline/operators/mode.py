@@ -57,63 +57,57 @@ def rollup_with_modes(
     tie: str = "earliest",
     sums: dict | None = None,
     mins: dict | None = None,
-    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per group: sums and minimums of per-row expressions plus the modal value of
     each column in ``mode_cols`` (tie rule as in :func:`modal_values`).
 
-    Everything comes from one pass: each row contributes one measure entry and one entry
-    per non-NULL mode column to an unpivoted stream, which is counted with a partial
-    aggregate before the shuffle, then folded back per group. Every group appears,
-    since each row carries its measure entry. Output: keys, then ``sums``, ``mins`` and
-    ``mode_cols`` in that order.
+    Most columns have one value in a whole group, which is then the modal one. Only columns
+    whose values differ within the group are unpivoted to (group, column, value) and counted,
+    so the rows to count grow with the differences, not with the number of columns. Output:
+    keys, then ``sums``, ``mins`` and ``mode_cols`` in that order.
 
-    ``cluster_by`` (a subset of ``keys``, typically the entity id) shuffles the counted
-    entries on those columns only; the fold then needs no further shuffle, and a later
-    per-entity window (the last-seen state) reuses the same partitioning.
+    Rows are shuffled once, on ``keys``. Input that is already partitioned on some of the
+    keys (typically the entity id) isn't shuffled at all and stays partitioned that way, so a
+    later per-entity window (the last-seen state) needs no shuffle either.
     """
     if tie not in ("earliest", "latest"):
         raise ValueError("tie must be 'earliest' or 'latest'")
     sums, mins = dict(sums or {}), dict(mins or {})
-    types = {f.name: f.dataType for f in df.schema.fields}
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     measure_names = [*sums, *mins]
-    n_measures = len(measure_names)
+    n_sums, n_measures = len(sums), len(measure_names)
     # The wide expressions below are written as SQL text so that building the plan costs
     # one call per expression rather than one per column reference.
-    measure_inputs = df.select(
+    group = f"OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)})"
+    rows = df.select(
         *keys,
         F.col(order).cast("long").alias("_ord"),
         *mode_cols,
         *[F.coalesce(expr, F.lit(0)).cast("long").alias(f"_in{i}") for i, expr in enumerate(sums.values())],
-        *[expr.cast("long").alias(f"_in{len(sums) + i}") for i, expr in enumerate(mins.values())],
-    )
-    measure_entry = "named_struct('_col', -1, '_val', CAST(NULL AS STRING)" + "".join(
-        f", '_m{i}', _in{i}" for i in range(n_measures)
-    ) + ")"
-    mode_entries = [
-        "named_struct('_col', {i}, '_val', CAST(`{c}` AS STRING){nulls})".format(
-            i=i, c=c, nulls="".join(f", '_m{j}', CAST(NULL AS BIGINT)" for j in range(n_measures))
-        )
+        *[expr.cast("long").alias(f"_in{n_sums + i}") for i, expr in enumerate(mins.values())],
+    ).selectExpr("*", *[f"{f}(`{c}`) {group} AS _{f}{i}" for i, c in enumerate(mode_cols) for f in ("min", "max")])
+    same = ", ".join(f"'_s{i}', CASE WHEN _min{i} = _max{i} THEN _min{i} END" for i in range(len(mode_cols)))
+    same = f"named_struct('_s', 0{', ' if same else ''}{same})"
+    none = "".join(f", '_m{i}', CAST(NULL AS BIGINT)" for i in range(n_measures))
+    measures = "".join(f", '_m{i}', _in{i}" for i in range(n_measures))
+    entries = [f"named_struct('_col', -1, '_val', CAST(NULL AS STRING), '_same', {same}{measures})"]
+    entries += [
+        f"CASE WHEN _min{i} <> _max{i} AND `{c}` IS NOT NULL THEN "
+        f"named_struct('_col', {i}, '_val', CAST(`{c}` AS STRING), '_same', NULL{none}) END"
         for i, c in enumerate(mode_cols)
     ]
-    entries = F.expr("array(" + ", ".join([measure_entry, *mode_entries]) + ")")
-    long_form = measure_inputs.select(*keys, "_ord", F.inline(entries)).where(
-        "_col < 0 OR _val IS NOT NULL"
-    )
-    n_sums = len(sums)
-    counted = long_form.groupBy(*keys, "_col", "_val").agg(
+    long_form = rows.select(*keys, "_ord", F.expr(f"inline(array_compact(array({', '.join(entries)})))"))
+    # A group has one ``_same``, so grouping by it adds no groups.
+    counted = long_form.groupBy(*keys, "_col", "_val", "_same").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_ord").alias("_first"),
         F.max("_ord").alias("_last"),
         *[F.expr(f"{'sum' if i < n_sums else 'min'}(_m{i})").alias(f"_m{i}") for i in range(n_measures)],
     )
-    if cluster_by:
-        counted = counted.repartition(*cluster_by)
     when_pos = "_first" if tie == "earliest" else "-_last"
     rank = f"named_struct('n', -_n, 't', {when_pos}, 'v', _val)"
     folded = [F.expr(f"max(CASE WHEN _col = -1 THEN _m{i} END)").alias(name) for i, name in enumerate(measure_names)]
-    picks = [
-        F.expr(f"CAST(min_by(_val, CASE WHEN _col = {i} THEN {rank} END) AS {types[c].simpleString()})").alias(c)
-        for i, c in enumerate(mode_cols)
-    ]
-    return counted.groupBy(*keys).agg(*folded, *picks)
+    picks = [F.expr(f"min_by(_val, CASE WHEN _col = {i} THEN {rank} END)").alias(f"_pick{i}") for i in range(len(mode_cols))]
+    modes = [f"coalesce(_same._s{i}, CAST(_pick{i} AS {types[c]})) AS `{c}`" for i, c in enumerate(mode_cols)]
+    picked = counted.groupBy(*keys).agg(*folded, F.first("_same", ignorenulls=True).alias("_same"), *picks)
+    return picked.selectExpr(*[f"`{c}`" for c in (*keys, *measure_names)], *modes)

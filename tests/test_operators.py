@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.dedup import dedup_latest
 from sightline.operators.last_seen import advance_days_since, advance_last_seen_dates, backfill_last_seen, seed_from_window
-from sightline.operators.mode import modal_values
+from sightline.operators.mode import modal_values, rollup_with_modes
 from sightline.operators.rollup import guarded_sum, safe_unix_date
 
 D = dt.date(2019, 1, 30)
@@ -172,3 +172,12 @@ def test_trailing_counts_equal_counts_over_the_state(spark):
     fast = trailing_window_counts(daily, "id", "day", start, end, {"country": F.col("country")}, criteria=crit, keep=keep)
     key = lambda df: sorted(tuple(r[c] for c in ("submission_date", "country", "mau", "wau", "dau", "c_mau", "c_wau", "c_dau")) for r in df.collect())
     assert key(fast) == key(exact)
+
+
+def test_rollup_counts_only_values_that_differ(spark):
+    rows = [("a", 1, "x", "p", 2), ("a", 2, "x", "q", 3), ("a", 3, None, "q", None), ("b", 1, None, "r", 1), ("b", 2, None, "s", 1)]
+    df = spark.createDataFrame(rows, "k string, t long, same string, other string, n long").repartition("k")
+    out = rollup_with_modes(df, ["k"], ["same", "other"], "t", sums={"n": F.col("n")}, mins={"first": F.col("t")})
+    assert sorted(map(tuple, out.collect())) == [("a", 5, 1, "x", "q"), ("b", 2, 1, None, "r")]
+    tree = out._jdf.queryExecution().executedPlan().toString()
+    assert tree.count("Exchange") == tree.count("Exchange hashpartitioning(k") == 2  # one shuffle, in the final and the initial plan

@@ -49,13 +49,13 @@ def exchanges(df) -> int:
 
 
 def test_daily_rollup_shuffles_three_times(spark, tiny):
-    # dedup of copies, counted (column, value) entries, fold clustered on the client
-    assert exchanges(mobile.mobile_clients_daily(spark, tiny)) == 3
+    # one shuffle in all: copies, days and modes are worked out within a client's partition
+    assert exchanges(mobile.mobile_clients_daily(spark, tiny)) == 1
 
 
 def test_state_reuses_the_rollup_partitioning(spark, tiny):
     # the per-client state window needs no shuffle of its own after the rollup
-    assert exchanges(mobile.mobile_last_seen_backfill(spark, tiny)) == 3
+    assert exchanges(mobile.mobile_last_seen_backfill(spark, tiny)) == 1
     assert exchanges(accounts.account_last_seen_backfill(spark, tiny)) == 2
 
 
