@@ -22,7 +22,7 @@ def run_days(
     end: dt.date,
     step: Callable[[dt.date, DataFrame], DataFrame],
     first: Callable[[dt.date], DataFrame] | None = None,
-    before_each: Callable[[dt.date], None] | None = None,
+    prepare: Callable[[list[dt.date]], None] | None = None,
     rerun: bool = False,
     day_col: str = "submission_date",
 ) -> list[dt.date]:
@@ -35,27 +35,26 @@ def run_days(
     ``first`` computes the first day without a previous state (a seed); without it,
     the state of ``start - 1`` must already be stored. A missing previous state raises
     :class:`MissingStateError` rather than silently restarting the state.
-    ``before_each`` runs first for each computed day (for example, storing its daily rollup).
+    ``prepare`` runs once, with all days to compute, before the first of them (for example, storing
+    their daily rollups in one pass over the raw rows, which would else be read again every day).
     """
     stored = stored_days(spark, state_root, day_col, committed_only=True)
-    computed = []
-    for day in days_between(start, end):
-        if day in stored and not rerun:
-            continue
-        if before_each is not None:
-            before_each(day)
+    days = [day for day in days_between(start, end) if rerun or day not in stored]
+    if not days:
+        return []
+    day_before_first = days[0] - dt.timedelta(days=1)
+    if (first is None or days[0] != start) and day_before_first not in stored:
+        raise MissingStateError(f"state of {day_before_first} is not stored below {state_root}")
+    if prepare is not None:
+        prepare(days)
+    for day in days:
         if first is not None and day == start:
             state = first(day)
         else:
             prev_day = day - dt.timedelta(days=1)
-            if prev_day not in stored:
-                raise MissingStateError(f"state of {prev_day} is not stored below {state_root}")
-            prev = read_days(spark, state_root, state_ddl, day_col, prev_day, prev_day)
-            state = step(day, prev)
+            state = step(day, read_days(spark, state_root, state_ddl, day_col, prev_day, prev_day))
         write_day(state, state_root, day_col, day)
-        stored.add(day)
-        computed.append(day)
-    return computed
+    return days
 
 
 def run_chunks(

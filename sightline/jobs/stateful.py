@@ -182,15 +182,15 @@ def mobile_last_seen_incremental(
     out_dir: str | None = None,
     rerun: bool = False,
 ) -> DataFrame:
-    """Mobile rollup and state day by day from the seed day, each day's rollup stored
-    before its state. Resumes after the last stored day."""
+    """Mobile state day by day from the seed day. The rollups of all days to compute are stored first,
+    in one pass over the pings. Resumes after the last stored day."""
     pings = read_raw(spark, data_dir, "mobile_core_pings")
     start, end = _mobile_range(pings, start or seed_day, end)
     folder = run_folder(spark, "mobile_last_seen_incremental", out_dir)
     daily_root, root = f"{folder}/mobile_clients_daily", f"{folder}/mobile_last_seen"
 
-    def store_daily(d):
-        write_day(mobile_plan.clients_daily(pings, d, d), daily_root, DAY, d)
+    def store_daily(days):
+        write_days(mobile_plan.clients_daily(pings, days[0], days[-1]), daily_root, DAY, days)
 
     def today(d):
         return read_days(spark, daily_root, schemas.MOBILE_CLIENTS_DAILY, DAY, d, d)
@@ -199,7 +199,7 @@ def mobile_last_seen_incremental(
         spark, root, schemas.MOBILE_LAST_SEEN, start, end,
         step=lambda d, prev: mobile_plan.last_seen_step(today(d), prev, d),
         first=(lambda d: mobile_plan.last_seen_seed(today(d), d)) if start == seed_day else None,
-        before_each=store_daily,
+        prepare=store_daily,
         rerun=rerun,
     )
     return read_days(spark, root, schemas.MOBILE_LAST_SEEN, DAY, start, end)
@@ -373,8 +373,8 @@ def account_last_seen_incremental(
     out_dir: str | None = None,
     rerun: bool = False,
 ) -> DataFrame:
-    """Live account rollup and state day by day from the empty seed of ``start - 1``.
-    Resumes after the last stored day; a missing previous state fails the run."""
+    """Live account state day by day from the empty seed of ``start - 1``. The rollups of all days to
+    compute are stored first, in one pass over the logs. Resumes after the last stored day; a missing previous state fails the run."""
     events = account_jobs.account_all_events(spark, data_dir)
     if start is None or end is None:
         start, end = account_jobs.live_span(spark, data_dir, start, end)
@@ -382,14 +382,14 @@ def account_last_seen_incremental(
     daily_root, root = f"{folder}/account_users_daily", f"{folder}/account_last_seen"
     _seed_before(spark, root, start, _first_active_day(events))
 
-    def store_daily(d):
-        write_day(accounts_plan.live_users_daily(events, d, d), daily_root, DAY, d)
+    def store_daily(days):
+        write_days(accounts_plan.live_users_daily(events, days[0], days[-1]), daily_root, DAY, days)
 
     def step(d, prev):
         today = read_days(spark, daily_root, schemas.ACCOUNT_USERS_DAILY, DAY, d, d)
         return accounts_plan.last_seen_step(today, prev, d)
 
-    run_days(spark, root, schemas.ACCOUNT_LAST_SEEN, start, end, step=step, before_each=store_daily, rerun=rerun)
+    run_days(spark, root, schemas.ACCOUNT_LAST_SEEN, start, end, step=step, prepare=store_daily, rerun=rerun)
     return read_days(spark, root, schemas.ACCOUNT_LAST_SEEN, DAY, start, end)
 
 

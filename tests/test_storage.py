@@ -44,6 +44,15 @@ def test_missing_previous_state_fails(spark, scratch):
         run_days(spark, f"{scratch}/s", DDL, dt.date(2020, 1, 2), dt.date(2020, 1, 3), step=lambda d, prev: prev)
 
 
+def test_days_are_prepared_once_and_only_if_missing(spark, scratch):
+    days = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    seed = spark.createDataFrame([(days[0], "a", 1)], DDL)
+    prepared = []
+    for end in (days[0], days[2], days[2]):
+        run_days(spark, f"{scratch}/s", DDL, days[0], end, step=lambda d, prev: prev, first=lambda d: seed, prepare=prepared.append)
+    assert prepared == [days[:1], days[1:]]
+
+
 def test_incremental_resumes_after_a_stop(spark, tiny, scratch):
     end = dt.date(2018, 12, 20)
     mid = dt.date(2018, 12, 9)
