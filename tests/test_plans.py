@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from sightline.jobs import accounts, desktop, mobile
+from sightline.jobs import accounts, desktop, mobile, reports
 from sightline.plans import mobile as mobile_plan
 from sightline.sources.tables import read_raw
 
@@ -80,3 +80,11 @@ def test_account_totals_build_each_rollup_once(spark, tiny):
 def test_mobile_cells_compute_only_their_dimensions(spark, tiny):
     plan = plan_of(mobile.mobile_mau_by_product(spark, tiny))
     assert set(re.findall(r"\(_col#\d+ = (\d+)\)", plan)) == set("012345")
+
+
+def counted_dimensions(df) -> set[str]:
+    return set(re.findall(r"\(_col#\d+ = (\d+)\)", plan_of(df)))
+
+
+def test_client_modal_country_counts_only_its_dimensions(spark, tiny):
+    assert counted_dimensions(reports.client_modal_country(spark, tiny)) == {"0"}
