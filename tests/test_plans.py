@@ -88,3 +88,7 @@ def counted_dimensions(df) -> set[str]:
 
 def test_client_modal_country_counts_only_its_dimensions(spark, tiny):
     assert counted_dimensions(reports.client_modal_country(spark, tiny)) == {"0"}
+
+
+def test_mobile_client_days_approx_counts_only_its_dimensions(spark, tiny):
+    assert counted_dimensions(reports.mobile_client_days_approx(spark, tiny)) == {"0"}
