@@ -92,3 +92,7 @@ def test_client_modal_country_counts_only_its_dimensions(spark, tiny):
 
 def test_mobile_client_days_approx_counts_only_its_dimensions(spark, tiny):
     assert counted_dimensions(reports.mobile_client_days_approx(spark, tiny)) == {"0"}
+
+
+def test_mobile_top_devices_counts_only_its_dimensions(spark, tiny):
+    assert counted_dimensions(reports.mobile_top_devices(spark, tiny)) == {"0"}
