@@ -96,3 +96,7 @@ def test_mobile_client_days_approx_counts_only_its_dimensions(spark, tiny):
 
 def test_mobile_top_devices_counts_only_its_dimensions(spark, tiny):
     assert counted_dimensions(reports.mobile_top_devices(spark, tiny)) == {"0"}
+
+
+def test_mobile_duration_quantiles_counts_only_its_dimensions(spark, tiny):
+    assert counted_dimensions(reports.mobile_duration_quantiles(spark, tiny)) == set()
