@@ -20,8 +20,11 @@ def erase_desktop_clients(spark: SparkSession, folder: str, requests: DataFrame)
     any of them aren't written. Metrics are corrected first and the rows that show which days need it
     are removed last, so an interrupted run can be repeated; a finished one changes nothing more.
     """
-    requests = requests.where("client_id is not null").select("client_id").distinct()
-    kept = f"{new_run_folder(spark, 'erasure')}/kept"
+    work = new_run_folder(spark, "erasure")
+    kept = f"{work}/kept"
+    # Stored, so that its size is known: a short list is sent to the tables, which then aren't shuffled to join it.
+    requests.where("client_id is not null").select("client_id").distinct().write.parquet(f"{work}/requests")
+    requests = spark.read.schema("client_id string").parquet(f"{work}/requests")
 
     def erase(rows: DataFrame, root: str, day_col: str, ddl: str, correct=None) -> None:
         """Rewrite the days of one table that hold a requested client. The rows that stay are set
@@ -34,7 +37,7 @@ def erase_desktop_clients(spark: SparkSession, folder: str, requests: DataFrame)
         rest = read_days(spark, aside, ddl, day_col)
         if correct is not None:
             correct(rest, days)
-        write_days(rest, root, day_col, days)
+        write_days(rest, root, day_col, days, rebalance=False)
 
     def correct_metrics(state: DataFrame, days: list) -> None:
         cells, totals = f"{folder}/desktop_mau_by_dimensions", f"{folder}/desktop_mau_total"

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from sightline.jobs.views import register_views
-from sightline.sources.tables import COMPLETE, QUARANTINED, read_checked, read_typed, write_checked
+from sightline.sources.tables import COMPLETE, QUARANTINED, read_checked, read_days, read_typed, stored_days, write_checked, write_days
 
 def split(df, required, root):
     """Complete and quarantined rows, as stored and read back."""
@@ -59,3 +59,20 @@ def test_load_from_json_lines(spark, tiny, scratch):
     from_parquet = loads.desktop_daily_load(spark, tiny, out_dir=f"{scratch}/b")
     assert from_json.count() == from_parquet.count()
     assert from_json.exceptAll(from_parquet).count() == 0
+
+
+def test_rows_of_a_stored_table_are_written_back_by_day_without_a_shuffle(spark, scratch):
+    days = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(i, days[i % 2]) for i in range(40)], "id int, day date")
+    write_days(rows, f"{scratch}/one", "day", days)
+    stored = read_days(spark, f"{scratch}/one", "id int, day date", "day")
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup("rewrite")
+    spark.sparkContext.setJobGroup("rewrite", "write back")
+    write_days(stored, f"{scratch}/two", "day", days, rebalance=False)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup("rewrite")) - set(before)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    again = read_days(spark, f"{scratch}/two", "id int, day date", "day")
+    assert sorted(again.collect()) == sorted(stored.collect())
+    assert stored_days(spark, f"{scratch}/two", "day") == set(days)
